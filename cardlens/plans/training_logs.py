@@ -162,7 +162,7 @@ FROM r GROUP BY fold
 def load_head_weights(spark: SparkSession, tables_dir: str, folds=(0, 1, 2, 3, 4)) -> DataFrame:
     """Each requested fold's best save, checked for the six parameters and their shapes; fails naming the fold."""
     heads = hw.best_heads(read_table(spark, tables_dir, "head_weights"))
-    hw.validate_heads(heads, list(folds))
+    hw.validate_heads(hw.fetch_heads(heads), list(folds))
     return heads.select(
         "fold", "param", "epoch", "auc", "shape", "weights", "img_encoder", "txt_encoder", "image_size", "max_len"
     )

@@ -43,37 +43,46 @@ def best_heads(head_weights: DataFrame) -> DataFrame:
     return head_weights.join(F.broadcast(chosen), ["fold", "epoch"], "inner")
 
 
+def fetch_heads(heads: DataFrame) -> list[dict]:
+    """Bring chosen head rows to the driver in one Arrow transfer; the table is bounded by folds x parameters."""
+    cols = ["fold", "epoch", "param", "shape", "weights", "img_encoder", "txt_encoder"]
+    return heads.select(*cols).toArrow().to_pylist()
+
+
 def validate_heads(
-    heads: DataFrame,
+    rows: list[dict],
     folds: list[int],
     shapes: dict[str, list[int]] | None = None,
     img_encoder: str | None = None,
     txt_encoder: str | None = None,
 ) -> None:
-    """Fail, naming the fold, when a requested fold has no save, a parameter is missing, extra or mis-shaped, or the
-    head was trained on other encoders. Collects one short summary row per fold."""
+    """Fail, naming the fold, when a requested fold has no save, a parameter is missing, repeated or mis-shaped,
+    or the head was trained on other encoders."""
     shapes = shapes or head_shapes()
-    summary = heads.groupBy("fold").agg(
-        F.collect_list(F.struct("param", "shape", weights_match_shape().alias("ok"))).alias("params"),
-        F.collect_set("img_encoder").alias("img"),
-        F.collect_set("txt_encoder").alias("txt"),
-    ).collect()
-    found = {r["fold"]: r for r in summary}
+    by_fold: dict[int, list[dict]] = {}
+    for r in rows:
+        by_fold.setdefault(int(r["fold"]), []).append(r)
     for f in folds:
-        if f not in found:
+        if f not in by_fold:
             raise ValueError(f"fold {f}: no saved head")
-        r = found[f]
-        params = {p["param"]: p for p in r["params"]}
-        if len(params) != len(r["params"]) or set(params) != set(shapes):
-            raise ValueError(f"fold {f}: expected parameters {sorted(shapes)}, found {sorted(p['param'] for p in r['params'])}")
-        for name, want in shapes.items():
-            p = params[name]
-            if list(p["shape"]) != list(want) or not p["ok"]:
-                raise ValueError(f"fold {f}: parameter {name} has shape {list(p['shape'])}, expected {want}")
-        if img_encoder is not None and set(r["img"]) != {img_encoder}:
-            raise ValueError(f"fold {f}: head trained on image encoder(s) {sorted(r['img'])}, not {img_encoder}")
-        if txt_encoder is not None and set(r["txt"]) != {txt_encoder}:
-            raise ValueError(f"fold {f}: head trained on text encoder(s) {sorted(r['txt'])}, not {txt_encoder}")
+        params = by_fold[f]
+        names = [p["param"] for p in params]
+        if len(set(names)) != len(names) or set(names) != set(shapes):
+            raise ValueError(f"fold {f}: expected parameters {sorted(shapes)}, found {sorted(names)}")
+        for p in params:
+            want = shapes[p["param"]]
+            n = int(np.prod(p["shape"])) if p["shape"] else 0
+            if list(p["shape"]) != list(want) or len(p["weights"]) != n:
+                raise ValueError(
+                    f"fold {f}: parameter {p['param']} has shape {list(p['shape'])} and {len(p['weights'])} values, "
+                    f"expected {want}"
+                )
+        imgs = {p["img_encoder"] for p in params}
+        txts = {p["txt_encoder"] for p in params}
+        if img_encoder is not None and imgs != {img_encoder}:
+            raise ValueError(f"fold {f}: head trained on image encoder(s) {sorted(imgs)}, not {img_encoder}")
+        if txt_encoder is not None and txts != {txt_encoder}:
+            raise ValueError(f"fold {f}: head trained on text encoder(s) {sorted(txts)}, not {txt_encoder}")
 
 
 @dataclass
@@ -95,12 +104,15 @@ class Head:
         }
 
 
-def collect_heads(heads: DataFrame) -> list[Head]:
-    """Bring the chosen heads to the driver as arrays; the table is bounded by folds x six parameters."""
+def heads_from_rows(rows: list[dict], folds: list[int] | None = None) -> list["Head"]:
+    """Arrays of each fold's head from fetched rows, in fold order."""
     by_fold: dict[int, dict[str, np.ndarray]] = {}
-    for r in heads.select("fold", "param", "shape", "weights").collect():
+    for r in rows:
+        f = int(r["fold"])
+        if folds is not None and f not in folds:
+            continue
         arr = np.asarray(r["weights"], dtype=np.float64).reshape([int(x) for x in r["shape"]])
-        by_fold.setdefault(int(r["fold"]), {})[r["param"]] = arr
+        by_fold.setdefault(f, {})[r["param"]] = arr
     return [
         Head(f, p["gate.weight"], p["gate.bias"], p["head.0.weight"], p["head.0.bias"], p["head.3.weight"],
              p["head.3.bias"])
