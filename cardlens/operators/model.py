@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cardlens.functions import sigmoid
+from cardlens.session import one_blas_thread_per_task, spread_for_cpu
 from cardlens.sources.heads import Head
 
 
@@ -46,6 +47,7 @@ def score_with_heads(df: DataFrame, heads: Sequence[Head], img_col: str = "img_e
                      out: str = "z") -> DataFrame:
     """Add ``out``: an array with one logit per head (in the order of ``heads``); null when a vector is missing."""
     spark = df.sparkSession
+    one_blas_thread_per_task(spark)
     params = [h.as_dict() for h in heads]
     d_img = params[0]["gate.weight"].shape[0]
     d_txt = params[0]["gate.weight"].shape[1]
@@ -64,7 +66,7 @@ def score_with_heads(df: DataFrame, heads: Sequence[Head], img_col: str = "img_e
                 res[i] = row.tolist()
             yield pd.Series(res, dtype=object)
 
-    return df.withColumn(out, logits(F.col(img_col), F.col(txt_col)))
+    return spread_for_cpu(df).withColumn(out, logits(F.col(img_col), F.col(txt_col)))
 
 
 def mean_probability(z: str = "z") -> Column:

@@ -53,3 +53,27 @@ def local_session(app: str = "cardlens", cores: str = "*", shuffle_partitions: i
 
         spark.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="cardlens-ckpt-"))
     return spark
+
+
+def one_blas_thread_per_task(spark: SparkSession) -> None:
+    """Make Python workers run NumPy's BLAS single-threaded.
+
+    Each task already owns one core; a multithreaded BLAS inside every concurrent task oversubscribes the machine and
+    makes the small matrix products of image and head code many times slower. The variables travel with every Python
+    function Spark ships from now on.
+    """
+    env = spark.sparkContext.environment
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        env.setdefault(var, "1")
+
+
+def spread_for_cpu(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work (pixels, model heads) at least one partition per core.
+
+    A small or unsplittable input scans into few partitions, which would leave most cores idle while one task does
+    all the work. Repartitioning is planned without running a job; a large input keeps its scan partitioning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)

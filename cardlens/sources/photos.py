@@ -76,7 +76,9 @@ def rgb_bytes(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series
 
 def rgb_images(photos: DataFrame) -> DataFrame:
     """``id, height, width, rgb`` for every decodable photo."""
-    ok = decodable_photos(photos)
+    from cardlens.session import spread_for_cpu
+
+    ok = spread_for_cpu(decodable_photos(photos))
     return ok.select("id", "height", "width",
                      rgb_bytes(F.col("data"), F.col("height"), F.col("width"), F.col("n_channels")).alias("rgb"))
 
