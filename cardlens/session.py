@@ -73,6 +73,8 @@ def spread_for_cpu(df: DataFrame, key: str | None = None) -> DataFrame:
     A small or unsplittable input scans into few partitions, which would leave most cores idle while one task does
     all the work. Repartitioning is planned without running a job; a large input keeps its scan partitioning.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
