@@ -22,6 +22,8 @@ def read_image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ambiguous_feature_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose latest computation time carries two or more different feature rows, so no single current row
+    exists; their current features are null until a newer computation arrives."""
     latest = latest_features(read_table(spark, tables_dir, "side_features"))
     return latest.where(F.col("n_rows_at_time") > 1).select("id", "computed_at", "n_rows_at_time")
 

@@ -328,13 +328,13 @@ def scorable_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_test_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every test listing row scored by each fold's best head; ``y_pred`` is the mean of the fold probabilities,
-    null (and reported by ``rows_without_vectors``) when a vector is missing."""
+    null (and reported by ``unscorable_test_rows``) when a vector is missing."""
     heads = chosen_heads(spark, tables_dir)
     scored = score_with_heads(scorable_test_rows(spark, tables_dir), heads)
     return scored.select("id", mean_probability("z").alias("y_pred"))
 
 
-def rows_without_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unscorable_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test listing rows that cannot be scored, with which vector is missing."""
     f = scorable_test_rows(spark, tables_dir)
     return f.where(F.col("img_emb").isNull() | F.col("txt_emb").isNull()).select(

@@ -181,7 +181,7 @@ def unscored_stream_rows(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path).where(F.col("y_pred").isNull()).select("id", "_batch")
 
 
-# ---------------------------------------------------------------- reference results of the streams, in plain SQL
+# ---------------------------------------------------------------- the streams' final results restated in plain SQL
 
 STREAM_SIDE_FEATURES_UPSERT_SQL = """
 WITH d AS (SELECT DISTINCT id, computed_at, ocr_density, white_ratio, edge_density, aspect FROM side_features),
