@@ -80,3 +80,8 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str):
     a, b = rows_of(got, cols), rows_of(want, cols)
     assert len(a) == len(b), (len(a), len(b))
     assert a == b
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return data_dir("odd")
