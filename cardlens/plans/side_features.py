@@ -37,6 +37,10 @@ l AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY computed_at DESC) AS
              COUNT(*) OVER (PARTITION BY id) AS n_versions FROM t)
 """
 
+AMBIGUOUS_FEATURE_IDS_SQL = LATEST_SIDE_FEATURES_SQL + """
+SELECT id, computed_at, n AS n_rows_at_time FROM l WHERE rn = 1 AND n > 1
+"""
+
 READ_IMAGE_FEATURES_SQL = LATEST_SIDE_FEATURES_SQL + """
 SELECT id, [ocr_density, white_ratio, edge_density, aspect]::FLOAT[] AS features, computed_at
 FROM l WHERE rn = 1 AND n = 1
