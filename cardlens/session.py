@@ -80,3 +80,13 @@ def spread_for_cpu(df: DataFrame, key: str | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy stages: at least one per core and never fewer than the shuffle setting.
+
+    Used with an explicit ``repartition(n, key)``, which adaptive execution does not coalesce, so a stage whose input
+    bytes are small but whose per-row work is large (pixels to tensors) still spreads over every core.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)

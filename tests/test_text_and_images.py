@@ -125,3 +125,29 @@ def test_read_jpeg_folder(spark, tmp_path):
     rgb = ph.to_rgb_array(bytes(got[1]["data"]), 3, 4, 3)
     assert rgb[..., 0].min() > 240 and rgb[..., 1].max() < 15
     assert [r["id"] for r in ph.undecodable_photos(photos).collect()] == [3]
+
+
+def test_example_tensors_match_numpy(spark, odd_dir):
+    from cardlens.plans import images as pim
+    from cardlens.plans import text as ptx
+
+    size = 16
+    img = {r["id"]: r for r in pim.build_image_examples(spark, odd_dir, size=size).collect()}
+    both = {r["id"]: r for r in ptx.build_examples(spark, odd_dir, size=size).collect()}
+    photos = spark.read.parquet(f"{odd_dir}/photos.parquet")
+    prim = ph.decodable_photos(ph.primary_photos(photos)).dropDuplicates(["id"])
+    pix = {r["id"]: r for r in prim.collect()}
+    listings = spark.read.parquet(f"{odd_dir}/listings.parquet")
+    usable = listings.where(
+        "split = 'train' AND id IS NOT NULL AND card_identifier_id IS NOT NULL AND label IN (0.0, 1.0)"
+    )
+    want_ids = {r["id"] for r in usable.select("id").collect()} & set(pix)
+    assert set(img) == want_ids and set(both) == want_ids
+    draws = {r["id"]: r["d"].asDict() for r in prim.select(
+        "id", im.augmentation_draws(42, 0, jitter_p=0.5).alias("d")).collect()}
+    for i in sorted(want_ids)[:25]:
+        p = pix[i]
+        want = im.model_tensor(bytes(p["data"]), p["height"], p["width"], p["n_channels"], size, draws[i]).ravel()
+        got = np.frombuffer(img[i]["tensor"], dtype="<f4")
+        assert got.shape == (3 * size * size,) and np.allclose(got, want, atol=1e-5)
+        assert len(both[i]["input_ids"]) == 256 and len(both[i]["tensor"]) == 4 * 3 * size * size
