@@ -107,3 +107,25 @@ def test_distributed_fit_learns_planted_signal(spark, rows_per_partition):
     assert sorted(result.best) == [0, 1, 2]
     assert all(auc > 0.9 for _, auc, _ in result.best.values()), result.best
     assert len(result.history) == 9 and all(loss is not None for _, _, loss, _ in result.history)
+
+
+def test_two_level_state_average_equals_flat_average(spark):
+    rng = np.random.default_rng(3)
+    fp = tr.FitParams(hidden=4)
+    states = []
+    for c in range(10):
+        st = tr.new_state(3, 2, fp, 0)
+        for part in ("p", "m", "v", "ema"):
+            st[part] = {k: rng.normal(size=a.shape) for k, a in st[part].items()}
+        st["t"], st["ema_n"] = 5, 5
+        states.append((int(rng.integers(1, 50)), st))
+    rows = [(0, c, n, 1.0, tr._pack(st)) for c, (n, st) in enumerate(states)]
+    df = spark.createDataFrame(rows, tr.STATE_SCHEMA)
+    partial = tr.reduce_states(df, n_chunks=10)
+    assert len(partial) == 4
+    got = tr.average_states([(r["n"], tr._unpack(r["state"])) for r in partial])
+    want = tr.average_states(states)
+    for part in ("p", "m", "v", "ema"):
+        for k in tr.PARAMS:
+            assert np.allclose(got[part][k], want[part][k])
+    assert sum(r["n"] for r in partial) == sum(n for n, _ in states)
