@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardlens.functions import auc_class, compose_text as compose, is_positive, is_valid_label
 from cardlens.functions.text import is_missing_text
 from cardlens.operators import evaluation as ev
-from cardlens.sources.listings import LISTING_COLUMNS, check_listings, training_rows
+from cardlens.session import scratch_path
+from cardlens.sources.listings import LISTING_COLUMNS, check_listings, training_rows, write_checked_listings
 from cardlens.sources.tables import read_table, with_file_position
 
 CARD = "card_identifier_id"
@@ -18,9 +19,18 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listings")
 
 
-def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listing row with ``reason``: null when accepted, else null_id, null_card, bad_label or label_on_test."""
-    return check_listings(_listings(spark, tables_dir)).select(*LISTING_COLUMNS, "reason")
+def load_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every listing row with ``reason``: null when accepted, else null_id, null_card, bad_label or label_on_test.
+
+    Fails when a required column is missing. Writes the accepted rows and the quarantined rows (partitioned by
+    reason) under ``out_dir`` (default: a fresh folder under the checkpoint folder) and returns both as written.
+    """
+    out_dir = (out_dir or scratch_path(spark, "listings")).rstrip("/")
+    checked = check_listings(_listings(spark, tables_dir)).select(*LISTING_COLUMNS, "reason")
+    accepted, quarantined = write_checked_listings(checked, out_dir)
+    ok = spark.read.parquet(accepted).withColumn("reason", F.lit(None).cast("string"))
+    bad = spark.read.parquet(quarantined)
+    return ok.select(*LISTING_COLUMNS, "reason").unionByName(bad.select(*LISTING_COLUMNS, "reason"))
 
 
 LOAD_LISTINGS_SQL = """

@@ -11,6 +11,8 @@ from cardlens.operators.model import mean_probability, score_with_heads
 from cardlens.sources import heads as hw
 from cardlens.sources import vectors as vec
 from cardlens.sources.photos import decodable_photos, primary_photos
+from cardlens.session import cut_lineage, scratch_path
+from cardlens.sources.sinks import read_predictions, write_predictions
 from cardlens.sources.tables import read_table
 
 CARD = "card_identifier_id"
@@ -29,11 +31,20 @@ def features(listings: DataFrame, image_vectors: DataFrame, text_vectors: DataFr
     return joined.withColumn("complete", F.col("img_emb").isNotNull() & F.col("txt_emb").isNotNull())
 
 
-def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per listing row with an id and a card: keys, label, split, image and text vectors, and completeness."""
+FEATURE_COLUMNS = ["id", CARD, "label", "split", "img_emb", "txt_emb", "complete"]
+
+
+def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per listing row with an id and a card: keys, label, split, image and text vectors, and completeness.
+
+    The table is written under ``out_dir`` (default: a fresh folder under the checkpoint folder), partitioned by
+    split and tagged with both encoder ids, and returned as written, so later jobs reuse it instead of joining again.
+    """
     listings = read_table(spark, tables_dir, "listings").select("id", CARD, "label", "split")
     out = features(listings, read_table(spark, tables_dir, "image_vectors"), read_table(spark, tables_dir, "text_vectors"))
-    return out.select("id", CARD, "label", "split", "img_emb", "txt_emb", "complete")
+    out_dir = (out_dir or scratch_path(spark, "features")).rstrip("/")
+    path = write_feature_table(out.select(*FEATURE_COLUMNS), f"{out_dir}/features")
+    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
 
 
 def write_feature_table(features_df: DataFrame, path: str, img_encoder: str = vec.CURRENT_IMAGE_ENCODER,
@@ -326,12 +337,23 @@ def scorable_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def predict_test_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_test_relevance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every test listing row scored by each fold's best head; ``y_pred`` is the mean of the fold probabilities,
-    null (and reported by ``unscorable_test_rows``) when a vector is missing."""
+    null when a vector is missing.
+
+    The heads are validated first (folds, shapes, encoder ids). Under ``out_dir`` (default: a fresh folder under the
+    checkpoint folder) the predictions are written as delimited files with a header row, and the test rows without
+    vectors as ``rows_without_vectors``. Returns the predictions as written.
+    """
     heads = chosen_heads(spark, tables_dir)
-    scored = score_with_heads(scorable_test_rows(spark, tables_dir), heads)
-    return scored.select("id", mean_probability("z").alias("y_pred"))
+    rows = cut_lineage(scorable_test_rows(spark, tables_dir))
+    out_dir = (out_dir or scratch_path(spark, "predictions")).rstrip("/")
+    missing = rows.where(F.col("img_emb").isNull() | F.col("txt_emb").isNull()).select(
+        "id", CARD, F.col("img_emb").isNull().alias("no_image_vector"), F.col("txt_emb").isNull().alias("no_text_vector")
+    )
+    missing.write.mode("errorifexists").parquet(f"{out_dir}/rows_without_vectors")
+    scored = score_with_heads(rows, heads).select("id", mean_probability("z").alias("y_pred"))
+    return read_predictions(spark, write_predictions(scored, f"{out_dir}/predictions"))
 
 
 def unscorable_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

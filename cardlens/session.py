@@ -13,12 +13,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session. Jobs that must survive executor loss write there, never to a
-    machine-local temporary folder. Raises when the setting is absent, because a silent local fallback would break on
-    a cluster.
+    machine-local temporary folder. A local-mode session without the setting gets a fresh folder on its machine;
+    on a cluster a missing setting raises, because a machine-local fallback would not be reachable by executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # a local session runs on one machine, where a fresh local folder is reachable by every task
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="cardlens-ckpt-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     spark.sparkContext.setCheckpointDir(root)
