@@ -98,3 +98,14 @@ def test_training_writes_model_history_and_missing_rows(spark, small_dir, tmp_pa
     assert spark.read.parquet(f"{out}/history").count() == 5 * 2
     assert set(spark.read.parquet(f"{out}/rows_without_vectors").columns) == {
         "fold", "n_rows", "no_image_vector", "no_text_vector"}
+
+
+def test_attach_images_reports_and_fails_in_strict_mode(spark, odd_dir, tmp_path):
+    from cardlens.plans import images
+
+    out = str(tmp_path / "a")
+    images.attach_images(spark, odd_dir, out_dir=out).count()
+    missing = spark.read.parquet(f"{out}/rows_without_image")
+    assert missing.count() > 0
+    with pytest.raises(ValueError, match="no decodable image"):
+        images.attach_images(spark, odd_dir, strict=True, out_dir=str(tmp_path / "b"))
