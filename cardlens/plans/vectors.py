@@ -275,9 +275,10 @@ def head_auc_on_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     heads = chosen_heads(spark, tables_dir)
     folds = [h.fold for h in heads]
-    scored = score_with_heads(feats, heads).select(
+    # the model runs once: its narrow output is materialised before the count and AUC branches read it
+    scored = cut_lineage(score_with_heads(feats, heads).select(
         "id", "label", F.posexplode("z").alias("_i", "logit")
-    ).withColumn("fold", F.element_at(F.array(*[F.lit(f) for f in folds]), F.col("_i") + 1))
+    ).withColumn("fold", F.element_at(F.array(*[F.lit(f) for f in folds]), F.col("_i") + 1)).drop("_i"))
     counts = scored.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count(F.when(F.col("label") == 1.0, 1)).alias("n_pos"),
