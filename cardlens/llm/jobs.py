@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.decontamination import contaminated_passages
 from cardlens.llm.language_id import learn_languages, with_language
+from cardlens.llm.license_scan import scan_licences
+from cardlens.llm.line_cleaning import clean_lines
+from cardlens.llm.log_templates import without_recurring_lines
 from cardlens.llm.mixing import mixture
 from cardlens.llm.sharding import shard_of, shuffled_shards
 from cardlens.llm.simhash_groups import near_duplicate_groups
+from cardlens.llm.url_filter import judge_urls, learn_sites, page_words
 from cardlens.sources.tables import read_table
 
 SHARDS = 8
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -65,3 +70,34 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", size.alias("size"), F.crc32("text").alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by rule where one fits, else by the words in its host and path."""
+    pages = read_table(spark, tables_dir, "pages")
+    judged = judge_urls(pages.select("page_id", "url"), page_words(pages), learn_sites(), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_odds")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it is kept after cleaning line by line."""
+    docs = clean_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return docs.select("doc_id", *statistics, failed.alias("base_failed"), (~failed & F.col("mostly_prose")).alias("kept"), "lost_share")
+
+
+def document_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    return without_recurring_lines(docs).select("doc_id", "n_dropped_lines", "clean_text")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        F.col("licence_score").alias("score"),
+    )
