@@ -48,7 +48,8 @@ def recurring_lines(texts: DataFrame, min_texts: int = 10, leading: int = 3, min
         F.xxhash64(F.sort_array(F.collect_list(word))).alias("template"), F.avg(F.col("constant").isNotNull().cast("int")).alias("share")
     )
     templates = written(templates.where(F.col("share") >= min_constant), "templates")
-    return templates.join(reached(templates, "leaf", "template"), ["leaf", "template"], "left_semi").select(*_TEXT_KEY, "line_no")
+    recurring = written(reached(templates, "leaf", "template"), "recurring-templates")
+    return templates.join(recurring, ["leaf", "template"], "left_semi").select(*_TEXT_KEY, "line_no")
 
 
 def without_recurring_lines(
@@ -64,7 +65,8 @@ def without_recurring_lines(
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), *key)
     dropped = recurring_lines(texts, min_texts, leading, min_constant)
     dropped = written(dropped.groupBy(*_TEXT_KEY).agg(F.collect_list("line_no").alias("_dropped")), "dropped-lines")
-    marked = docs.withColumns(dict(zip(_TEXT_KEY, key))).join(dropped, list(_TEXT_KEY), "left")
+    # the dropped lines grow with the corpus, so texts meet them in a merge join at every size
+    marked = docs.withColumns(dict(zip(_TEXT_KEY, key))).join(dropped.hint("merge"), list(_TEXT_KEY), "left")
     places = F.coalesce("_dropped", F.array().cast("array<int>"))
     lines = F.filter(F.split(text_col, "\n"), lambda line, place: ~F.array_contains(places, place))
     clean = F.when(F.size(places) == 0, F.col(text_col)).otherwise(F.array_join(lines, "\n"))
