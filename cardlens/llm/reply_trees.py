@@ -57,16 +57,16 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     paths = links.join(parents, is_parent, "left_anti")
     paths = paths.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("height"))
     largest = links.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 1
-    for power in range(math.ceil(math.log2(largest)) if largest > 1 else 0):
-        jumps = links.where("up is not null").select(F.col("tree_id").alias("_tree"), F.col("message_id").alias("_id"), "up")
+    jumps = links.where("up is not null").select(F.col("tree_id").alias("_tree"), F.col("message_id").alias("_id"), "up")
+    for power in range(math.ceil(math.log2(largest))):
         if jumps.isEmpty():
             break
         onward = paths.join(jumps, paths["tree_id"].eqNullSafe(jumps["_tree"]) & (paths["message_id"] == jumps["_id"]))
         onward = onward.select("tree_id", "leaf_id", F.col("up").alias("message_id"), F.col("height") + 2**power)
         paths = written(paths.union(onward), "reply-paths")
-        further = jumps.select("_tree", "_id", F.col("up").alias("_further"))
-        joined = links.join(further, links["tree_id"].eqNullSafe(further["_tree"]) & (links["up"] == further["_id"]), "left")
-        links = written(joined.select("tree_id", "message_id", F.col("_further").alias("up")), "reply-links")
+        next_jumps = jumps.select(F.col("_tree").alias("_next_tree"), F.col("_id").alias("_next"), F.col("up").alias("_further"))
+        goes_on = jumps["_tree"].eqNullSafe(next_jumps["_next_tree"]) & (jumps["up"] == next_jumps["_next"])
+        jumps = written(jumps.join(next_jumps, goes_on).select("_tree", "_id", F.col("_further").alias("up")), "reply-jumps")
     return paths
 
 
