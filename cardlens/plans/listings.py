@@ -22,7 +22,7 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every listing row with ``reason``: null when accepted, else null_id, null_card, bad_label or label_on_test.
 
-    Fails when a required column is missing. Writes the accepted rows and the quarantined rows (partitioned by
+    Fails when a required column is missing. Writes the accepted rows and the quarantined rows (with their
     reason) under ``out_dir`` (default: a fresh folder under the checkpoint folder) and returns both as written.
     """
     out_dir = (out_dir or scratch_path(spark, "listings")).rstrip("/")

@@ -258,9 +258,14 @@ FROM t
 
 
 def chosen_heads(spark: SparkSession, tables_dir: str, folds=(0, 1, 2, 3, 4),
-                 img_encoder: str = vec.CURRENT_IMAGE_ENCODER, txt_encoder: str = vec.CURRENT_TEXT_ENCODER):
-    """Each fold's best saved head, validated (parameters, shapes, encoders) and brought to the driver as arrays."""
-    rows = hw.fetch_heads(hw.best_heads(read_table(spark, tables_dir, "head_weights")))
+                 img_encoder: str = vec.CURRENT_IMAGE_ENCODER, txt_encoder: str = vec.CURRENT_TEXT_ENCODER,
+                 model_path: str | None = None):
+    """Each fold's best saved head, validated (parameters, shapes, encoders) and brought to the driver as arrays.
+
+    ``model_path`` names a model table that training wrote; without it the folder's ``head_weights`` are used.
+    """
+    saved = spark.read.parquet(model_path) if model_path else read_table(spark, tables_dir, "head_weights")
+    rows = hw.fetch_heads(hw.best_heads(saved))
     hw.validate_heads(rows, list(folds), img_encoder=img_encoder, txt_encoder=txt_encoder)
     return hw.heads_from_rows(rows, list(folds))
 
@@ -338,15 +343,17 @@ def scorable_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def predict_test_relevance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_test_relevance(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           model_path: str | None = None) -> DataFrame:
     """Every test listing row scored by each fold's best head; ``y_pred`` is the mean of the fold probabilities,
     null when a vector is missing.
 
-    The heads are validated first (folds, shapes, encoder ids). Under ``out_dir`` (default: a fresh folder under the
+    The heads come from ``model_path``, a model table that training wrote, or else from the folder's ``head_weights``.
+    They are validated first (folds, shapes, encoder ids). Under ``out_dir`` (default: a fresh folder under the
     checkpoint folder) the predictions are written as delimited files with a header row, and the test rows without
     vectors as ``rows_without_vectors``. Returns the predictions as written.
     """
-    heads = chosen_heads(spark, tables_dir)
+    heads = chosen_heads(spark, tables_dir, model_path=model_path)
     rows = cut_lineage(scorable_test_rows(spark, tables_dir))
     out_dir = (out_dir or scratch_path(spark, "predictions")).rstrip("/")
     missing = rows.where(F.col("img_emb").isNull() | F.col("txt_emb").isNull()).select(

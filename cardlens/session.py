@@ -74,18 +74,12 @@ def one_blas_thread_per_task(spark: SparkSession) -> None:
         env.setdefault(var, "1")
 
 
-def spread_for_cpu(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work (pixels, model heads) at least one partition per core.
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over at least one partition per core, for CPU-heavy work on each row (pixels, model heads).
 
-    A small or unsplittable input scans into few partitions, which would leave most cores idle while one task does
-    all the work. Repartitioning is planned without running a job; a large input keeps its scan partitioning.
+    The exchange costs less than that work, and no job runs to look at the partitions first. Streams stay as they are.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df if df.isStreaming else df.repartition(work_partitions(df.sparkSession))
 
 
 def work_partitions(spark: SparkSession) -> int:

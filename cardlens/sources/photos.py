@@ -46,7 +46,7 @@ def folder_of(origin: str = "origin") -> F.Column:
 
 def primary_photos(photos: DataFrame, folder: str = PRIMARY_IMAGE_FOLDER) -> DataFrame:
     """Only the files directly under the folder the jobs read."""
-    return photos.where(F.col("origin").startswith(folder) & ~F.col("origin").substr(len(folder) + 1, 10_000).contains("/"))
+    return photos.where(F.col("origin").startswith(folder) & (folder_of("origin") == folder))
 
 
 def decodable_photos(photos: DataFrame) -> DataFrame:

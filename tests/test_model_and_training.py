@@ -2,6 +2,7 @@
 step, and a distributed fit that learns a planted signal."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,9 +91,9 @@ def test_step_clips_then_steps_then_averages():
         assert np.allclose(state["ema"][k], 0.5 * before[k] + 0.5 * state["p"][k])
 
 
-@pytest.mark.parametrize("rows_per_partition", [400, 100_000])
-def test_distributed_fit_learns_planted_signal(spark, rows_per_partition):
-    # made-up vectors whose label is a noisy linear rule of both; 400 rows per chunk averages three chunks per model
+@pytest.mark.parametrize("workers", [1, 3])
+def test_distributed_fit_learns_planted_signal(spark, workers):
+    # made-up vectors whose label is a noisy linear rule of both
     rng = np.random.default_rng(7)
     n, d = 1500, 6
     t, v = rng.normal(size=(n, d)), rng.normal(size=(n, d))
@@ -102,30 +103,55 @@ def test_distributed_fit_learns_planted_signal(spark, rows_per_partition):
         rows, "id long, card_identifier_id long, fold int, label double, img_emb array<float>, txt_emb array<float>"
     )
     # few steps per epoch here, so a shorter moving average than the default 0.99
-    fp = tr.FitParams(epochs=3, lr=1e-2, hidden=16, rows_per_partition=rows_per_partition, ema_decay=0.9)
+    fp = tr.FitParams(epochs=3, lr=1e-2, hidden=16, workers=workers, ema_decay=0.9)
     result = tr.fit_heads(df, fp)
     assert sorted(result.best) == [0, 1, 2]
     assert all(auc > 0.9 for _, auc, _ in result.best.values()), result.best
     assert len(result.history) == 9 and all(loss is not None for _, _, loss, _ in result.history)
 
 
-def test_two_level_state_average_equals_flat_average(spark):
+def test_worker_states_merge_to_their_row_weighted_average():
     rng = np.random.default_rng(3)
-    fp = tr.FitParams(hidden=4)
     states = []
-    for c in range(10):
-        st = tr.new_state(3, 2, fp, 0)
-        for part in ("p", "m", "v", "ema"):
-            st[part] = {k: rng.normal(size=a.shape) for k, a in st[part].items()}
-        st["t"], st["ema_n"] = 5, 5
+    for _ in range(4):
+        st = tr.new_state(3, 2, tr.FitParams(hidden=4), 0)
+        st["p"] = {k: rng.normal(size=a.shape) for k, a in st["p"].items()}
         states.append((int(rng.integers(1, 50)), st))
-    rows = [(0, c, n, 1.0, tr._pack(st)) for c, (n, st) in enumerate(states)]
-    df = spark.createDataFrame(rows, tr.STATE_SCHEMA)
-    partial = tr.reduce_states(df, n_chunks=10)
-    assert len(partial) == 4
-    got = tr.average_states([(r["n"], tr._unpack(r["state"])) for r in partial])
-    want = tr.average_states(states)
-    for part in ("p", "m", "v", "ema"):
-        for k in tr.PARAMS:
-            assert np.allclose(got[part][k], want[part][k])
-    assert sum(r["n"] for r in partial) == sum(n for n, _ in states)
+    merged = tr._merge_workers(pd.DataFrame(
+        [(2, n, 1.0, tr._pack(st)) for n, st in states], columns=["fold", "n", "loss_sum", "state"]
+    )).iloc[0]
+    total = sum(n for n, _ in states)
+    assert merged["fold"] == 2 and merged["n"] == total and merged["loss_sum"] == 4
+    for k in tr.PARAMS:
+        assert np.allclose(tr._unpack(merged["state"])["p"][k], sum(n * st["p"][k] for n, st in states) / total)
+
+
+def test_batches_keep_pieces_whole_across_frames():
+    piece = np.repeat(np.arange(40), np.random.default_rng(1).integers(1, 9, 40))
+    rows = pd.DataFrame({"piece": piece, "row": range(len(piece))})
+    frames = [rows.iloc[i : i + 7] for i in range(0, len(rows), 7)]
+    batches = list(tr.whole_piece_batches(iter(frames), 16))
+    assert pd.concat(batches)["row"].tolist() == list(range(len(rows)))
+    assert all(a["piece"].iloc[-1] != b["piece"].iloc[0] for a, b in zip(batches, batches[1:]))
+    assert max(map(len, batches)) < 16 + 8
+
+
+def test_a_hot_card_is_cut_into_pieces_and_two_class_cards_form_pairs(spark):
+    rows = [(i, 0 if i < 500 else i // 2, 0, float(i % 2), [0.0], [0.0]) for i in range(1500)]
+    df = spark.createDataFrame(
+        rows, "id long, card_identifier_id long, fold int, label double, img_emb array<float>, txt_emb array<float>"
+    )
+    laid = tr.training_layout(df, tr.FitParams(workers=3)).toPandas()
+    assert len(laid) == 1500 and laid[laid["card_identifier_id"] == 0]["piece"].nunique() > 10
+    both = laid.groupby("piece")["label"].nunique() == 2
+    paired = laid[laid["piece"].isin(both[both].index)]["card_identifier_id"].nunique()
+    assert paired > 0.95 * laid["card_identifier_id"].nunique()
+
+
+def test_a_fold_of_one_class_is_named(spark):
+    rows = [(i, i, i % 2, float(i % 4 == 0), [0.0], [0.0]) for i in range(20)]
+    df = spark.createDataFrame(
+        rows, "id long, card_identifier_id long, fold int, label double, img_emb array<float>, txt_emb array<float>"
+    )
+    with pytest.raises(ValueError, match="fold 1"):
+        tr.fit_heads(df)
