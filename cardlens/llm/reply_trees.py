@@ -19,7 +19,7 @@ START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
 def escaped(text: Column) -> Column:
     """``text`` without anything that reads as a mark."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescaped(text: Column) -> Column:
