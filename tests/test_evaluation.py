@@ -76,5 +76,16 @@ def test_bpr_unchanged_by_per_card_shift(golden):
     assert ev.bpr(golden, ["g"]).first()["bpr"] == pytest.approx(ev.bpr(shifted, ["g"]).first()["bpr"])
 
 
+def test_pairs_of_a_hot_card_are_whole_and_spread_over_blocks(spark):
+    rows = [(7, i) for i in range(90)] + [(8, 1), (None, 2), (None, 3)]
+    df = spark.createDataFrame(rows, "card long, i long")
+    pos = df.where("i % 3 = 0 OR card = 8").withColumnRenamed("i", "p")
+    neg = df.where("i % 3 > 0").withColumnRenamed("i", "n")
+    pairs = ev.class_pairs(pos, neg, ["card"], block=10)
+    got = [tuple(r) for r in pairs.select("card", "p", "n").collect()]
+    want = [(7, p, n) for p in range(0, 90, 3) for n in range(90) if n % 3] + [(8, 1, 1)]
+    assert sorted(got) == sorted(want)
+
+
 def test_evaluate_oof_run_matches_sql(spark, mid_dir):
     assert_same_rows(pe.evaluate_oof_run(spark, mid_dir), pe.OOF_FOLD_METRICS_SQL, mid_dir)
