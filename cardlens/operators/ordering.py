@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
@@ -77,9 +77,13 @@ def dense_positions(
     tiebreak: Sequence[str] = (),
     n_buckets: int = DEFAULT_BUCKETS,
     name: str = "row_pos",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each group ``0..n-1`` in ``(key, *tiebreak)`` order, in parallel.
 
+    ``bucket``, an expression over ``_key`` (the key) that never falls as the key rises, replaces the quantile ranges
+    where the spread of the keys is known.
+
     Rows that are identical in the key and every tie-break column are indistinguishable, so they are counted once,
     given a block of consecutive positions and expanded again; a group with one hot repeated row therefore never
     lands in a single window partition.
@@ -90,7 +94,10 @@ def dense_positions(
     rest = [c for c in df.columns if c not in cols]
     # identical rows (all columns equal) collapse to one row with a count
     counted = keyed.groupBy(*cols, *rest).agg(F.count(F.lit(1)).alias("_n"))
-    b = _bucketed(counted, group_cols, "_key", n_buckets)
+    if bucket is None:
+        b = _bucketed(counted, group_cols, "_key", n_buckets)
+    else:
+        b = counted.withColumn("_bucket", bucket)
     totals = b.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_bn"))
     w_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "_bucket", F.coalesce(F.sum("_bn").over(w_bucket), F.lit(0)).alias("_off"))
@@ -105,20 +112,27 @@ def dense_positions(
     )
 
 
-def shuffle_key(seed: int, cols: Sequence[str], salt: Column | None = None) -> Column:
+def shuffle_key(seed: int, cols: Sequence[str]) -> Column:
     """A repeatable pseudo-random 64-bit sort key from the seed and the row's content (independent of partitioning)."""
-    parts = [F.lit(int(seed))] + ([salt] if salt is not None else []) + [F.col(c) for c in cols]
-    return F.xxhash64(*parts)
+    return F.xxhash64(F.lit(int(seed)), *cols)
+
 
+def hash_range(spark: SparkSession) -> Column:
+    """Range bucket of an evenly spread 64-bit ``_key``: its top bits, four to eight buckets a shuffle partition."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.shiftright("_key", 64 - (4 * partitions).bit_length())
 
-def shuffle_rows(df: DataFrame, seed: int = 42, name: str = "row_pos", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+
+def shuffle_rows(df: DataFrame, seed: int = 42, name: str = "row_pos", keep: Sequence[str] | None = None) -> DataFrame:
     """A repeatable permutation of all rows as a dense position ``0..n-1``.
 
-    The order is a hash of the seed and each row's content, ties broken by the content itself, so the same seed and
-    rows give the same positions whatever the partitioning or file order, and another seed gives another order.
+    The order is a hash of the seed and each row's content, ties broken by the kept columns, so the same seed and
+    rows give the same positions whatever the partitioning or file order, and another seed gives another order. Only
+    the columns to ``keep`` (default: all) and the hash cross a shuffle.
     """
-    cols = list(df.columns)
-    return dense_positions(df, [], shuffle_key(seed, cols), tiebreak=cols, n_buckets=n_buckets, name=name)
+    keep = list(keep or df.columns)
+    keyed = df.select(*keep, shuffle_key(seed, df.columns).alias("_key"))
+    return dense_positions(keyed, [], F.col("_key"), tiebreak=keep, name=name, bucket=hash_range(df.sparkSession))
 
 
 def assign_batches(
@@ -126,17 +140,21 @@ def assign_batches(
     batch_size: int,
     epochs: Sequence[int],
     seed: int = 42,
-    n_buckets: int = DEFAULT_BUCKETS,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Cut the rows into fixed-size batches per epoch, reshuffled each epoch, keeping the short last batch.
 
-    Adds ``epoch`` and ``batch_id``: per epoch the rows get a permutation that depends on the seed and the epoch, and
-    ``batch_id = position div batch_size``. One output row per (input row, epoch).
+    Returns the columns to ``keep`` (default: all) with ``epoch`` and ``batch_id``: per epoch the rows get a
+    permutation that depends on the seed and the epoch, and ``batch_id = position div batch_size``. One output row per
+    (input row, epoch).
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
-    cols = list(df.columns)
-    per_epoch = df.withColumn("epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
-    key = shuffle_key(seed, cols, salt=F.col("epoch"))
-    placed = dense_positions(per_epoch, ["epoch"], key, tiebreak=cols, n_buckets=n_buckets, name="_pos")
+    keep = list(keep or df.columns)
+    hashed = df.select(*keep, F.xxhash64(*df.columns).alias("_content"))
+    per_epoch = hashed.withColumn("epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
+    keyed = per_epoch.withColumn("_key", shuffle_key(seed, ["epoch", "_content"])).drop("_content")
+    placed = dense_positions(
+        keyed, ["epoch"], F.col("_key"), tiebreak=keep, name="_pos", bucket=hash_range(df.sparkSession)
+    )
     return placed.withColumn("batch_id", F.floor(F.col("_pos") / F.lit(batch_size)).cast("long")).drop("_pos")
