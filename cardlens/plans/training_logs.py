@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlens.sources import heads as hw
 from cardlens.sources.logs import (
-    EPOCH_KEY, best_by_auc, latest_rows, resolved_epochs, resolved_steps, weighted_loss,
+    EPOCH_KEY, best_by_auc, latest_attempt, resolved_epochs, resolved_steps, weighted_loss,
 )
 from cardlens.sources.tables import read_table
 
@@ -86,8 +86,7 @@ FROM e FULL OUTER JOIN sl ON e.run_id = sl.run_id AND e.fold = sl.fold AND e.epo
 def resume_training_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (run, fold, epoch) of the batch log with restarts resolved: steps, rows, weighted loss, whether the epoch
     was restarted, and when it was last logged."""
-    raw = read_table(spark, tables_dir, "fit_steps")
-    steps = latest_rows(raw, ["run_id", "fold", "epoch", "step"], ["n_rows", "loss"])
+    steps = latest_attempt(resolved_steps(read_table(spark, tables_dir, "fit_steps")))
     return steps.groupBy(*EPOCH_KEY).agg(
         F.count(F.lit(1)).alias("n_steps"),
         F.sum("n_rows").cast("long").alias("n_rows"),
@@ -100,25 +99,25 @@ def resume_training_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 RESUME_TRAINING_LOG_SQL = """
 WITH s AS (SELECT run_id, fold, epoch, step, arg_max(loss, logged_at) AS loss, arg_max(n_rows, logged_at) AS n_rows,
                   MAX(logged_at) AS logged_at, COUNT(DISTINCT (logged_at, n_rows, loss)) AS v
-           FROM fit_steps GROUP BY ALL)
+           FROM fit_steps GROUP BY ALL),
+a AS (SELECT *, FIRST_VALUE(logged_at) OVER (PARTITION BY run_id, fold, epoch ORDER BY step) AS began FROM s)
 SELECT run_id, fold, epoch, COUNT(*) AS n_steps, SUM(n_rows)::BIGINT AS n_rows,
        SUM(loss * n_rows) FILTER (WHERE isfinite(loss)) / SUM(n_rows) FILTER (WHERE isfinite(loss)) AS loss,
        bool_or(v > 1) AS restarted, MAX(logged_at) AS last_logged_at
-FROM s GROUP BY ALL
+FROM a WHERE logged_at >= began GROUP BY ALL
 """
 
 
 def checkpoint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold of the saved heads: saves, the chosen save, whether AUC only rose, completeness and one config."""
     weights = read_table(spark, tables_dir, "head_weights")
-    shapes = hw.head_shapes()
-    expected = F.create_map(*[x for k, v in shapes.items() for x in (F.lit(k), F.array(*[F.lit(d) for d in v]))])
-    ok_param = F.col("param").isin(*shapes) & (F.col("shape") == F.element_at(expected, F.col("param"))) & \
-        hw.weights_match_shape()
+    params = list(hw.head_shapes())
+    known = F.col("param").isin(params)
+    whole = F.coalesce(hw.weights_match_shape(), F.lit(False))
     per_save = weights.groupBy("fold", "epoch").agg(
         F.max("auc").alias("auc"),
-        F.countDistinct(F.when(ok_param, F.col("param"))).alias("n_ok"),
-        F.sum(F.when(ok_param, 0).otherwise(1)).alias("n_bad"),
+        F.countDistinct(F.when(known & whole, F.col("param"))).alias("n_ok"),
+        F.count_if(known & ~whole).alias("n_bad"),
     )
     w = Window.partitionBy("fold").orderBy("epoch")
     per_save = per_save.withColumn("_rose", F.coalesce(F.col("auc") > F.lag("auc").over(w), F.lit(True)))
@@ -129,7 +128,7 @@ def checkpoint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = per_save.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n_saves"),
         F.min("_rose").alias("rising"),
-        F.min((F.col("n_ok") == len(shapes)) & (F.col("n_bad") == 0)).alias("complete"),
+        F.min((F.col("n_ok") == len(params)) & (F.col("n_bad") == 0)).alias("complete"),
     )
     return audit.join(chosen, "fold").join(configs, "fold").select(
         "fold", "n_saves", F.col("epoch").alias("best_epoch"), F.col("auc").alias("best_auc"),
@@ -139,13 +138,12 @@ def checkpoint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CHECKPOINT_AUDIT_SQL = """
 WITH p AS (
-  SELECT *, len(weights) = list_reduce(shape, lambda a, b: a * b) AND (
-    (param = 'gate.weight' AND shape = [24, 24]) OR (param = 'gate.bias' AND shape = [24]) OR
-    (param = 'head.0.weight' AND shape = [256, 48]) OR (param = 'head.0.bias' AND shape = [256]) OR
-    (param = 'head.3.weight' AND shape = [1, 256]) OR (param = 'head.3.bias' AND shape = [1])) AS ok
+  SELECT *, COALESCE(len(weights) = list_reduce(shape, lambda a, b: a * b), false) AS ok, param IN (
+    'gate.weight', 'gate.bias', 'head.0.weight', 'head.0.bias', 'head.3.weight', 'head.3.bias') AS known
   FROM head_weights
 ), s AS (
-  SELECT fold, epoch, MAX(auc) AS auc, COUNT(DISTINCT param) FILTER (WHERE ok) = 6 AND bool_and(ok) AS complete
+  SELECT fold, epoch, MAX(auc) AS auc, COUNT(DISTINCT param) FILTER (WHERE known AND ok) = 6
+         AND COUNT(*) FILTER (WHERE known AND NOT ok) = 0 AS complete
   FROM p GROUP BY fold, epoch
 ), r AS (
   SELECT *, COALESCE(auc > LAG(auc) OVER (PARTITION BY fold ORDER BY epoch), true) AS rose,

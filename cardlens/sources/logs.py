@@ -38,6 +38,16 @@ def resolved_steps(fit_steps: DataFrame) -> DataFrame:
     return latest_rows(fit_steps, STEP_KEY, ["n_rows", "loss"])
 
 
+def latest_attempt(steps: DataFrame) -> DataFrame:
+    """The resolved steps that each epoch's latest attempt logged.
+
+    An attempt begins when it logs the epoch's first step. What an earlier one logged further on is superseded, also
+    while the new attempt has not come that far yet.
+    """
+    began = steps.groupBy(*EPOCH_KEY).agg(F.min(F.struct("step", "logged_at"))["logged_at"].alias("_began"))
+    return steps.join(began, EPOCH_KEY).where(F.col("logged_at") >= F.col("_began")).drop("_began")
+
+
 def weighted_loss(loss: str = "loss", n: str = "n_rows") -> F.Column:
     """Row-weighted mean loss over finite losses: ``sum(loss * n) / sum(n)``; null when no loss is finite."""
     ok = is_finite(loss)
