@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.sources.side_features import FEATURES, current_features, latest_features
+from cardlens.session import scratch_path
+from cardlens.sources.side_features import FEATURES, empty_current, latest_features, upsert_current
 from cardlens.sources.tables import read_table
 
 
@@ -47,10 +48,22 @@ FROM l WHERE rn = 1 AND n = 1
 """
 
 
-def side_features_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current side-feature table: latest computation per id, features null on a same-time conflict, and the
-    number of distinct computation times. The same as applying every row in arrival order as an upsert."""
-    return current_features(read_table(spark, tables_dir, "side_features"))
+def side_features_current(spark: SparkSession, tables_dir: str, current_path: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """The current side-feature table after merging the computations in ``side_features``: latest computation per id,
+    features null on a same-time conflict, and the number of distinct computation times.
+
+    ``current_path`` is the ``current`` table that an earlier run wrote (default: start from nothing). The merged table
+    is written as ``current`` under ``out_dir`` (default: a fresh folder under the checkpoint folder), so the next run
+    reads new computations only. Late, repeated and reordered computations give the same table.
+    """
+    before = spark.read.parquet(current_path) if current_path else empty_current(spark)
+    merged = upsert_current(before, read_table(spark, tables_dir, "side_features"))
+    path = f"{(out_dir or scratch_path(spark, 'side-features')).rstrip('/')}/current"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(
+        "id", *FEATURES, "computed_at", F.size("versions").cast("long").alias("n_versions")
+    )
 
 
 SIDE_FEATURES_CURRENT_SQL = LATEST_SIDE_FEATURES_SQL + """

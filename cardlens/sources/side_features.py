@@ -29,21 +29,8 @@ def latest_features(side_features: DataFrame) -> DataFrame:
     )
 
 
-def current_features(side_features: DataFrame) -> DataFrame:
-    """The current table: one row per id with its latest features (null when two different rows share the latest
-    time), that time, and the number of distinct computation times. Independent of arrival order; idempotent."""
-    latest = latest_features(side_features)
-    conflict = F.col("n_rows_at_time") > 1
-    return latest.select(
-        "id",
-        *[F.when(conflict, F.lit(None).cast("float")).otherwise(F.col(c)).alias(c) for c in FEATURES],
-        "computed_at",
-        "n_versions",
-    )
-
-
 def upsert_current(current: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Merge newly arrived computations into a current table produced by ``current_features``.
+    """Merge newly arrived computations into a current table (at first ``empty_current``).
 
     Kept per id: the newer computation; an older (late) arrival never replaces it; a different row at the same time
     nulls the features. Replaying rows already merged changes nothing, because the merge is a max over distinct

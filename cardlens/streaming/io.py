@@ -19,11 +19,11 @@ from cardlens.sources.tables import table_path
 BATCH_COL = "_batch"
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A table of a dataset folder as a stream of its files, oldest first, one file per micro-batch by default.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """A table of a dataset folder as a stream of its files, oldest first, at most ``max_files_per_trigger`` a batch.
 
-    File-stream sources watch a folder or a glob. The table's own path may be a single file, so it is watched
-    through a glob that matches it (and the files of a folder of that name).
+    File-stream sources watch a folder or a glob. The table's own path may be a single file, so it is watched through a
+    glob that matches this path alone.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
-        .parquet(path + "*")
+        .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
 
@@ -71,13 +71,6 @@ def current_rows(spark: SparkSession, sink_path: str, key: Sequence[str], order:
     )
 
 
-def last_batch(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The rows of the latest micro-batch (for complete-mode outputs, the whole current result)."""
-    log = spark.read.parquet(sink_path)
-    top = log.agg(F.max(BATCH_COL)).first()[0]
-    return log.where(F.col(BATCH_COL) == F.lit(top)).drop(BATCH_COL)
-
-
 def job_paths(spark: SparkSession, name: str, output_path: str | None, checkpoint_path: str | None) -> tuple[str, str]:
     """Output and checkpoint locations: as given, or fresh folders under the shared checkpoint root."""
     base = scratch_path(spark, name)

@@ -6,23 +6,18 @@ live in the checkpoint, results in the change log under the output path.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardlens.functions import is_finite
 from cardlens.operators.model import mean_probability, score_with_heads
 from cardlens.plans.vectors import HEADS_SQL, chosen_heads
+from cardlens.session import cut_lineage
 from cardlens.sources import photos as ph
 from cardlens.sources import vectors as vec
 from cardlens.sources.side_features import FEATURES
 from cardlens.sources.tables import read_table
-from cardlens.streaming.io import current_rows, job_paths, last_batch, run_to_completion, stream_table
+from cardlens.streaming.io import current_rows, job_paths, run_to_completion, stream_table
 
 CARD = "card_identifier_id"
 
@@ -57,56 +52,33 @@ def stream_side_features_upsert(spark: SparkSession, tables_dir: str, output_pat
 
 # ---------------------------------------------------------------- training progress per run and fold
 
-def _fit_progress_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (run, fold): per epoch the latest row and the distinct rows seen; reported as progress so far."""
-    epochs = json.loads(state.get[0]) if state.exists else {}
-    for b in batches:
-        for rec in b.itertuples(index=False):
-            e = str(int(rec.epoch))
-            seen = epochs.setdefault(e, {"rows": [], "t": None, "auc": None})
-            if rec.h not in seen["rows"]:
-                seen["rows"].append(int(rec.h))
-            t = int(rec.t)
-            if seen["t"] is None or t > seen["t"] or (t == seen["t"] and int(rec.h) > seen.get("h", -2**63)):
-                auc = float(rec.auc) if rec.auc_ok else None
-                seen.update({"t": t, "auc": auc, "h": int(rec.h)})
-    state.update((json.dumps(epochs),))
-    best_e, best_a = None, None
-    for e in sorted(epochs, key=int):
-        a = epochs[e]["auc"]
-        if a is not None and (best_a is None or a > best_a):
-            best_e, best_a = int(e), a
-    yield pd.DataFrame({
-        "run_id": [key[0]], "fold": [key[1]],
-        "last_epoch": [max(int(e) for e in epochs)],
-        "best_epoch": pd.array([best_e], dtype="Int32"),
-        "best_auc": [best_a],
-        "n_relogged": [sum(1 for v in epochs.values() if len(v["rows"]) > 1)],
-        "last_logged_at": [max(v["t"] for v in epochs.values())],
-    })
-
-
 def stream_fit_progress(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                         checkpoint_path: str | None = None) -> DataFrame:
     """Live progress of training runs from the epoch log stream, per (run, fold): latest epoch, best usable AUC so
-    far (earliest epoch on ties), epochs logged again after a restart, and the last log time."""
+    far (earliest epoch on ties), epochs logged again after a restart, and the last log time.
+
+    The state is a built-in streaming aggregation per (run, fold, epoch): its latest row, and the smallest and largest
+    row fingerprint, which differ when an epoch was logged again.
+    """
     out, ckpt = job_paths(spark, "stream_fit_progress", output_path, checkpoint_path)
-    rows = stream_table(spark, tables_dir, "fit_epochs").select(
-        "run_id", "fold", "epoch",
-        F.unix_micros("logged_at").alias("t"),
-        F.coalesce(F.col("val_auc"), F.lit(0.0)).alias("auc"),
-        F.coalesce(is_finite("val_auc"), F.lit(False)).alias("auc_ok"),
-        F.xxhash64("logged_at", "train_loss", "val_auc").alias("h"),
+    rows = stream_table(spark, tables_dir, "fit_epochs")
+    row = F.xxhash64("logged_at", "train_loss", "val_auc")
+    usable = F.when(is_finite("val_auc"), F.col("val_auc"))
+    epochs = rows.groupBy("run_id", "fold", "epoch").agg(
+        F.max(F.struct("logged_at", row.alias("row"), usable.alias("auc"))).alias("last"),
+        F.min(row).alias("row_min"),
+        F.max(row).alias("row_max"),
     )
-    out_schema = ("run_id long, fold int, last_epoch int, best_epoch int, best_auc double, n_relogged long, "
-                  "last_logged_at long")
-    progress = rows.groupBy("run_id", "fold").applyInPandasWithState(
-        _fit_progress_state, out_schema, "epochs string", "update", GroupStateTimeout.NoTimeout
+    run_to_completion(epochs, out, ckpt)
+    auc = F.col("last.auc")
+    best = F.max(F.when(auc.isNotNull(), F.struct(auc.alias("auc"), (-F.col("epoch")).alias("earlier"))))
+    return current_rows(spark, out, ["run_id", "fold", "epoch"]).groupBy("run_id", "fold").agg(
+        F.max("epoch").alias("last_epoch"),
+        (-best["earlier"]).alias("best_epoch"),
+        best["auc"].alias("best_auc"),
+        F.count_if(F.col("row_min") != F.col("row_max")).alias("n_relogged"),
+        F.max("last.logged_at").alias("last_logged_at"),
     )
-    run_to_completion(progress, out, ckpt)
-    final = current_rows(spark, out, ["run_id", "fold"])
-    return final.select("run_id", "fold", "last_epoch", "best_epoch", "best_auc", "n_relogged",
-                        F.timestamp_micros("last_logged_at").alias("last_logged_at"))
 
 
 # ---------------------------------------------------------------- hourly throughput by event time
@@ -142,9 +114,9 @@ def photo_status(photos: DataFrame) -> DataFrame:
 def stream_missing_images(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                           checkpoint_path: str | None = None) -> DataFrame:
     """Listing ids flagged as they arrive when their image is missing or undecodable, with the rows seen so far.
-    The image table is a fixed lookup joined to the stream."""
+    The image table is a fixed lookup, computed once when the stream starts."""
     out, ckpt = job_paths(spark, "stream_missing_images", output_path, checkpoint_path)
-    status = photo_status(read_table(spark, tables_dir, "photos"))
+    status = cut_lineage(photo_status(read_table(spark, tables_dir, "photos")))
     rows = stream_table(spark, tables_dir, "listings").where(F.col("id").isNotNull()).select("id")
     flagged = rows.join(status, "id", "left").where(~F.coalesce("decodable", F.lit(False))).withColumn(
         "reason", F.when(F.col("decodable").isNull(), "missing").otherwise("undecodable")
@@ -158,29 +130,24 @@ def stream_missing_images(spark: SparkSession, tables_dir: str, output_path: str
 
 def stream_score_listings(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                           checkpoint_path: str | None = None) -> DataFrame:
-    """Test listing rows scored as they arrive with the five fold heads (vectors and heads are fixed lookups);
+    """Test listing rows scored as they arrive with the five fold heads (vectors and heads are fixed lookups, computed once when the stream starts);
     the current prediction per id is that of its latest-arriving scorable row. Rows without vectors are kept in the
     log with a null prediction, for reporting, and left out of the current table."""
     out, ckpt = job_paths(spark, "stream_score_listings", output_path, checkpoint_path)
     heads = chosen_heads(spark, tables_dir)
-    img = vec.image_vectors(read_table(spark, tables_dir, "image_vectors"))
-    txt = vec.text_vectors(read_table(spark, tables_dir, "text_vectors"))
+    img = cut_lineage(vec.image_vectors(read_table(spark, tables_dir, "image_vectors")))
+    txt = cut_lineage(vec.text_vectors(read_table(spark, tables_dir, "text_vectors")))
     rows = stream_table(spark, tables_dir, "listings").where(
         (F.col("split") == "test") & F.col("id").isNotNull()
-    ).select("id", CARD, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    ).select("id", CARD, F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("_place"))
     scored = score_with_heads(rows.join(img, "id", "left").join(txt, CARD, "left"), heads)
-    preds = scored.select("id", "_file", "_row", mean_probability("z").alias("y_pred"))
+    preds = scored.select("id", "_place", mean_probability("z").alias("y_pred"))
     run_to_completion(preds, out, ckpt, output_mode="append")
     log = spark.read.parquet(out).where(F.col("y_pred").isNotNull())
-    last = F.max(F.struct("_batch", "_file", "_row", "y_pred")).alias("_l")
+    last = F.max(F.struct("_batch", "_place", "y_pred")).alias("_l")
     return log.groupBy("id").agg(last).select("id", F.col("_l.y_pred").alias("y_pred"))
 
 
-def unscored_stream_rows(spark: SparkSession, output_path: str) -> DataFrame:
-    """Test rows a scoring stream could not score (a vector was missing)."""
-    return spark.read.parquet(output_path).where(F.col("y_pred").isNull()).select("id", "_batch")
-
-
 # ---------------------------------------------------------------- the streams' final results restated in plain SQL
 
 STREAM_SIDE_FEATURES_UPSERT_SQL = """
