@@ -9,7 +9,9 @@ from cardlens.functions import auc_class, compose_text as compose, is_positive,
 from cardlens.functions.text import is_missing_text
 from cardlens.operators import evaluation as ev
 from cardlens.session import scratch_path
-from cardlens.sources.listings import LISTING_COLUMNS, check_listings, training_rows, write_checked_listings
+from cardlens.sources.listings import (
+    LISTING_COLUMNS, check_listings, read_listings_csv, training_rows, write_checked_listings,
+)
 from cardlens.sources.tables import read_table, with_file_position
 
 CARD = "card_identifier_id"
@@ -19,14 +21,17 @@ def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listings")
 
 
-def load_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  csv_path: str | None = None) -> DataFrame:
     """Every listing row with ``reason``: null when accepted, else null_id, null_card, bad_label or label_on_test.
 
     Fails when a required column is missing. Writes the accepted rows and the quarantined rows (with their
     reason) under ``out_dir`` (default: a fresh folder under the checkpoint folder) and returns both as written.
+    ``csv_path`` names CSV files to load instead of the ``listings`` table.
     """
+    rows = read_listings_csv(spark, csv_path) if csv_path else _listings(spark, tables_dir)
     out_dir = (out_dir or scratch_path(spark, "listings")).rstrip("/")
-    checked = check_listings(_listings(spark, tables_dir)).select(*LISTING_COLUMNS, "reason")
+    checked = check_listings(rows).select(*LISTING_COLUMNS, "reason")
     accepted, quarantined = write_checked_listings(checked, out_dir)
     ok = spark.read.parquet(accepted).withColumn("reason", F.lit(None).cast("string"))
     bad = spark.read.parquet(quarantined)

@@ -47,8 +47,9 @@ def test_logit_quantiles_within_rank_error(spark, odd_dir):
         z = np.sort(oof[(oof["run_id"] == r["run_id"]) & (oof["fold"] == r["fold"])]["logit"].to_numpy())
         assert r["n"] == len(z)
         for name, q in zip(["q01", "q10", "q50", "q90", "q99"], evaluation.LOGIT_QUANTILES):
-            rank = np.searchsorted(z, r[name], side="right")
-            assert abs(rank - q * len(z)) <= max(2, 0.01 * len(z)), (name, r[name])
+            wanted = np.ceil(q * len(z) - 1e-9)
+            first, last = np.searchsorted(z, r[name], side="left") + 1, np.searchsorted(z, r[name], side="right")
+            assert first <= last and first - 0.001 * len(z) <= wanted <= last + 0.001 * len(z), (name, r[name])
 
 
 def test_binned_auc_close_to_exact(spark, odd_dir):
@@ -58,7 +59,7 @@ def test_binned_auc_close_to_exact(spark, odd_dir):
         if want is None:
             assert r["auc"] is None
         else:
-            assert abs(r["auc"] - want) < 0.01
+            assert abs(r["auc"] - want) < 0.005
 
 
 def test_shuffle_rows_is_a_permutation_of_training_rows(spark, odd_dir, odd_listings):
@@ -79,6 +80,13 @@ def test_assign_batches_covers_each_row_once_per_epoch(spark, odd_dir, odd_listi
         assert (sizes.iloc[:-1] == 32).all() and 1 <= sizes.iloc[-1] <= 32
 
 
+def test_ordering_jobs_shuffle_no_text(spark, odd_dir):
+    for job in (ordering.shuffle_rows, ordering.assign_batches):
+        plan = job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+        above_hash = plan[:plan.index("xxhash64")]
+        assert "title" not in above_hash and "description" not in above_hash
+
+
 def test_read_images_converts_every_primary_photo(spark, odd_dir):
     photos = pq.read_table(f"{odd_dir}/photos.parquet").to_pandas()
     prim = photos[photos["origin"].str.match(r"^file:///data/images/[^/]+$")]

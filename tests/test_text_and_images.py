@@ -45,6 +45,20 @@ def test_tokens_are_padded_and_truncated(spark):
     assert sum(out[0]["attention_mask"]) < 256
 
 
+def test_special_tokens_enclose_truncated_texts():
+    from tokenizers import Tokenizer, models, pre_tokenizers, processors
+
+    tok = Tokenizer(models.WordLevel({"[PAD]": 0, "[CLS]": 1, "[SEP]": 2, "?": 3, "a": 4, "b": 5}, unk_token="?"))
+    tok.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tok.post_processor = processors.TemplateProcessing(
+        single="[CLS] $A [SEP]", special_tokens=[("[CLS]", 1), ("[SEP]", 2)]
+    )
+    ids, mask = ot.encode_texts(tok, ["a b a b a", "a"], 4, 0, special_tokens=True)
+    assert ids.tolist() == [[1, 4, 5, 2], [1, 4, 2, 0]] and mask.tolist() == [[1, 1, 1, 1], [1, 1, 1, 0]]
+    ids, _ = ot.encode_texts(tok, ["a b a b a", "a"], 4, 0)
+    assert ids.tolist() == [[4, 5, 4, 5], [4, 0, 0, 0]]
+
+
 def test_letterbox_geometry_golden(spark):
     df = spark.createDataFrame([(100, 200), (3, 1), (384, 384)], "height int, width int")
     got = [r.asDict() for r in df.select(*im.letterbox_geometry(size=384)).collect()]
@@ -126,6 +140,14 @@ def test_read_jpeg_folder(spark, tmp_path):
     assert rgb[..., 0].min() > 240 and rgb[..., 1].max() < 15
     assert [r["id"] for r in ph.undecodable_photos(photos).collect()] == [3]
 
+    from cardlens.plans import images as pim
+
+    def mean_colour(tensors):
+        return tensors.mean(axis=(2, 3))
+
+    vectors = pim.embed_images(spark, "no tables", size=8, encoder=mean_colour, image_folder=str(folder)).collect()
+    assert {r["id"]: len(r["emb"]) for r in vectors} == {1: 3, 2: 3}
+
 
 def test_example_tensors_match_numpy(spark, odd_dir):
     from cardlens.plans import images as pim
