@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardlens.functions import auc_class, compose_text as compose, is_positive, is_valid_label
 from cardlens.functions.text import is_missing_text
 from cardlens.operators import evaluation as ev
-from cardlens.session import scratch_path
+from cardlens.session import cut_lineage, scratch_path
+from cardlens.sources.delivered import delivered_records
 from cardlens.sources.listings import (
     LISTING_COLUMNS, check_listings, read_listings_csv, training_rows, write_checked_listings,
 )
@@ -51,6 +52,21 @@ FROM listings
 """
 
 
+def import_listing_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed listing table from delivered comma-separated files, whatever their column order.
+
+    Files are the rows of ``listing_files`` (path, bytes) and parsed in parallel. Writes ``listings.parquet``, which
+    every other job can read, and ``left_out`` (records without a usable id or card, with file and reason) under
+    ``out_dir`` (default: a fresh folder under the checkpoint folder). Fails when a file lacks a required column.
+    """
+    out_dir = (out_dir or scratch_path(spark, "delivered")).rstrip("/")
+    records = cut_lineage(delivered_records(read_table(spark, tables_dir, "listing_files")))
+    records.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/left_out")
+    listings = records.where(F.col("reason").isNull()).select(*LISTING_COLUMNS)
+    listings.write.mode("errorifexists").parquet(f"{out_dir}/listings.parquet")
+    return read_table(spark, out_dir, "listings")
+
+
 def compose_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model text of every listing row: ``title [SEP] description``, missing parts written as ``nan``."""
     return _listings(spark, tables_dir).select("id", CARD, compose("title", "description").alias("text"))
