@@ -88,7 +88,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs across documents."""
+    """Every document without the lines and sentences whose template recurs across documents."""
     docs = read_table(spark, tables_dir, "documents")
     return without_recurring_lines(docs).select("doc_id", "n_dropped_lines", "clean_text")
 

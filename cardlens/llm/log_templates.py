@@ -1,74 +1,155 @@
-"""Removal of lines that recur across documents with changing fields, by a fixed-depth template tree."""
+"""Removal of lines that recur across documents with changing fields, by a fixed-depth template tree.
+
+Passages also recur in the middle of lines, so the tree takes the sentences of a line one by one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+from xxhash import xxh64_intdigest
 
 from cardlens.llm.tables import written
+from cardlens.llm.words import raw_texts
 
-FIELD = "<*>"
+FIELD = b"<*>"
+_SENTENCE_BREAK = r"(?<=[.!?])(?=[ \t])"
+_BYTES_BREAK = re.compile(_SENTENCE_BREAK.encode())
+_DIGIT = re.compile(rb"[0-9]")
 _TEXT_KEY = ("_text_hash", "_text_bytes")
+_PLACE = ("line_no", "sentence_no")
+
+
+def sentences_of(text: bytes, min_words: int, leading: int) -> Iterator[tuple[int, int, bool, int, bytes]]:
+    """(line, number in the line, whether it shares the line, leaf, words) of every sentence.
+
+    Words with a digit are fields. A sentence that shares its line needs ``min_words`` words. The leaf is a hash of the
+    number of words and the first ``leading`` of them.
+    """
+    for line_no, line in enumerate(text.split(b"\n")):
+        parts = _BYTES_BREAK.split(line)
+        shared = len(parts) > 1
+        for number, part in enumerate(parts):
+            words = part.split()
+            if len(words) < (min_words if shared else 1):
+                continue
+            if _DIGIT.search(part):
+                words = [FIELD if _DIGIT.search(word) else word for word in words]
+            leaf = xxh64_intdigest(b"%d %b" % (len(words), b" ".join(words[:leading]))) - (1 << 63)
+            yield line_no, number, shared, leaf, b" ".join(words)
+
+
+def _leaves(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
+    """Every leaf that a text reaches, once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = [list({found[3] for found in sentences_of(text, min_words, leading)}) for text in raw_texts(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(leaves, pa.list_(pa.int64()))], [*_TEXT_KEY, "leaves"])
+
+    found = texts.mapInArrow(run, "_text_hash long, _text_bytes int, leaves array<long>")
+    return found.select(*_TEXT_KEY, F.explode("leaves").alias("leaf"))
 
 
-def _tokens(line: Column) -> Column:
-    """Words of a line; a word with a digit is a field."""
-    words = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    return F.transform(words, lambda word: F.when(word.rlike("[0-9]"), FIELD).otherwise(word))
+def _sentences(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
+    """Every sentence of every text, with its place, leaf and words."""
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.string()]
+    names = [*_TEXT_KEY, *_PLACE, "shared", "leaf", "sentence"]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = (batch.column(i).to_pylist() for i in range(2))
+            rows = [
+                (key, size, *found)
+                for key, size, text in zip(hashes, sizes, raw_texts(batch.column(2)))
+                for found in sentences_of(text, min_words, leading)
+            ]
+            columns = list(zip(*rows)) or [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
 
-def recurring_lines(texts: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5) -> DataFrame:
-    """The lines, by text and number, whose template occurs in at least ``min_texts`` different texts.
+    return texts.mapInArrow(run, "_text_hash long, _text_bytes int, line_no int, sentence_no int, shared boolean, leaf long, sentence string")
 
-    ``texts`` has ``text`` and the columns of its key; copies count once. Lines fall through a tree of fixed depth: first by
-    their number of words, then by their first ``leading`` words. In a leaf, a word that fewer than ``min_texts`` texts
-    have at its position is a field, as is any word with a digit; the words that are left make the template. Templates
-    with less than ``min_constant`` of their words constant are no templates.
+
+def _reached(rows: DataFrame, key: str, min_texts: int) -> DataFrame:
+    """Values of ``key`` that at least ``min_texts`` different texts have."""
+    once = rows.select(key, *_TEXT_KEY).distinct()
+    return once.groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts).drop("texts")
+
+
+def recurring_sentences(
+    texts: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, min_words: int = 5,
+) -> DataFrame:
+    """The sentences, by text, line and number, whose template occurs in at least ``min_texts`` different texts.
+
+    ``texts`` has the columns of its key and ``text``; copies count once. Sentences fall through a tree of fixed depth:
+    first by their number of words, then by their first ``leading`` words. In a leaf, a word that stands at its position
+    fewer than ``min_texts`` times is a field, as is any word with a digit; the words that are left make the template.
+    Templates with less than ``min_constant`` of their words constant are no templates. A sentence that shares its line
+    with others needs ``min_words`` constant words too, as short ones recur in prose by chance.
 
     A leaf that fewer texts reach can't hold a recurring template and ends there, so ordinary prose is dropped after
-    one count. Leaves, words and templates are only counted, never gathered.
+    one count. Equal sentences are counted before their words are. Nothing is gathered.
     """
-    lines = texts.select(*_TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(*_TEXT_KEY, "line_no", _tokens(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
-    lines = lines.withColumn("leaf", leaf)
-
-    def reached(rows: DataFrame, *key: str) -> DataFrame:
-        """Keys that at least ``min_texts`` different texts have."""
-        once = rows.select(*key, *_TEXT_KEY).distinct()
-        return once.groupBy(*key).agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts).drop("texts")
-
-    leaves = written(reached(lines, "leaf"), "template-leaves")
-    lines = written(lines.join(leaves, "leaf", "left_semi").distinct(), "template-lines")
-    words = lines.select(*_TEXT_KEY, "line_no", "leaf", F.posexplode("tokens").alias("place", "word"))
-    constant = reached(words.where(F.col("word") != FIELD), "leaf", "place", "word").withColumn("constant", F.lit(True))
-    kept = words.join(constant, ["leaf", "place", "word"], "left")
-    word = F.when(F.col("constant"), F.struct("place", "word"))
-    templates = kept.groupBy(*_TEXT_KEY, "line_no", "leaf").agg(
-        F.xxhash64(F.sort_array(F.collect_list(word))).alias("template"), F.avg(F.col("constant").isNotNull().cast("int")).alias("share")
+    leaves = written(_reached(_leaves(texts, min_words, leading), "leaf", min_texts), "template-leaves")
+    lines = _sentences(texts, min_words, leading).join(leaves, "leaf", "left_semi").distinct()
+    lines = written(lines.withColumn("sentence_hash", F.xxhash64("sentence")), "template-lines")
+    different = lines.groupBy("leaf", "sentence_hash", "sentence").agg(F.count("*").alias("times"))
+    words = different.select("leaf", "sentence_hash", "times", F.posexplode(F.split("sentence", " ")).alias("place", "word"))
+    words = written(words, "template-words")
+    constant = words.where(F.col("word") != FIELD.decode()).groupBy("leaf", "place", "word").agg(F.sum("times").alias("constant"))
+    kept = words.join(constant.where(F.col("constant") >= min_texts), ["leaf", "place", "word"], "left")
+    word = F.when(F.col("constant").isNotNull(), F.struct("place", "word"))
+    templates = kept.groupBy("leaf", "sentence_hash").agg(
+        F.xxhash64("leaf", F.sort_array(F.collect_list(word))).alias("template"), F.count("constant").alias("constant"), F.count("*").alias("words")
     )
-    templates = written(templates.where(F.col("share") >= min_constant), "templates")
-    recurring = written(reached(templates, "leaf", "template"), "recurring-templates")
-    return templates.join(recurring, ["leaf", "template"], "left_semi").select(*_TEXT_KEY, "line_no")
+    templates = templates.where(F.col("constant") >= min_constant * F.col("words"))
+    found = lines.drop("sentence").join(templates, ["leaf", "sentence_hash"])
+    found = found.where(~F.col("shared") | (F.col("constant") >= min_words)).select(*_TEXT_KEY, *_PLACE, "template")
+    found = written(found, "templates")
+    recurring = written(_reached(found, "template", min_texts), "recurring-templates")
+    return found.join(recurring, "template", "left_semi").select(*_TEXT_KEY, *_PLACE)
+
+
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Texts without the dropped sentences; a line that loses all of them goes with its line break."""
+
+    def clean(text: str, dropped) -> str:
+        gone = {(place["line_no"], place["sentence_no"]) for place in dropped}
+        lines = []
+        for line_no, line in enumerate(text.split("\n")):
+            sentences = re.split(_SENTENCE_BREAK, line)
+            left = [sentence for no, sentence in enumerate(sentences) if (line_no, no) not in gone]
+            if left:
+                lines.append("".join(left))
+        return "\n".join(lines)
+
+    return pd.Series([None if d is None else clean(t, d) for t, d in zip(text, dropped)], dtype=object)
 
 
 def without_recurring_lines(
-    docs: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, text_col: str = "text",
+    docs: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, min_words: int = 5, text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with ``clean_text``, the text without lines of recurring templates, and ``n_dropped_lines``.
+    """``docs`` with ``clean_text``, the text without recurring lines and sentences, and ``n_dropped_lines``, their number.
 
     Copies of one text count once, so a document isn't emptied because it was copied, and all of them lose the same
-    lines. Blank lines stay. A null text stays null and loses nothing. Columns that have the new names are replaced.
+    sentences. Blank lines stay. A null text stays null and loses nothing. Columns that have the new names are replaced.
     """
     docs = docs.drop("clean_text", "n_dropped_lines")
     key = [F.xxhash64(text_col).alias(_TEXT_KEY[0]), F.octet_length(text_col).alias(_TEXT_KEY[1])]
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"), *key)
-    dropped = recurring_lines(texts, min_texts, leading, min_constant)
-    dropped = written(dropped.groupBy(*_TEXT_KEY).agg(F.collect_list("line_no").alias("_dropped")), "dropped-lines")
+    texts = docs.where(F.col(text_col).isNotNull()).select(*key, F.col(text_col).alias("text"))
+    dropped = recurring_sentences(texts, min_texts, leading, min_constant, min_words)
+    dropped = dropped.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct(*_PLACE)).alias("_dropped"))
+    dropped = written(dropped, "dropped-lines")
     # the dropped lines grow with the corpus, so texts meet them in a merge join at every size
     marked = docs.withColumns(dict(zip(_TEXT_KEY, key))).join(dropped.hint("merge"), list(_TEXT_KEY), "left")
-    places = F.coalesce("_dropped", F.array().cast("array<int>"))
-    lines = F.filter(F.split(text_col, "\n"), lambda line, place: ~F.array_contains(places, place))
-    clean = F.when(F.size(places) == 0, F.col(text_col)).otherwise(F.array_join(lines, "\n"))
-    marked = marked.withColumns({"clean_text": clean, "n_dropped_lines": F.size(places).cast("long")})
-    return marked.drop(*_TEXT_KEY, "_dropped")
+    changed = F.col("_dropped").isNotNull()
+    clean = F.when(changed, _without(F.when(changed, F.col(text_col)), "_dropped")).otherwise(F.col(text_col))
+    number = F.when(changed, F.size("_dropped")).otherwise(0).cast("long")
+    return marked.withColumns({"clean_text": clean, "n_dropped_lines": number}).drop(*_TEXT_KEY, "_dropped")

@@ -138,6 +138,20 @@ def test_templates_with_changing_fields_are_dropped(spark):
     assert without_recurring_lines(docs.limit(0)).isEmpty()
 
 
+def test_passages_inside_lines_are_dropped_sentence_by_sentence(spark):
+    rng = np.random.default_rng(5)
+    passage = [f" {words(rng, 14)}." for _ in range(4)]
+    parts = [(f"{words(rng, 9)}. {words(rng, 3)}", f" {words(rng, 6)} so. Yes. {words(rng, 5)}\n{words(rng, 4)}") for _ in range(12)]
+    rows = [(i, before + "".join(passage) + after, "s") for i, (before, after) in enumerate(parts)]
+    rows += [(100 + i, f"{words(rng, 8)}. Yes. {words(rng, 8)}.", "s") for i in range(12)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r["doc_id"]: r for r in without_recurring_lines(docs, min_texts=10).collect()}
+    for i, (before, after) in enumerate(parts):
+        # the first sentence of the passage ends one that differs in every text
+        assert got[i]["clean_text"] == before + passage[0] + after and got[i]["n_dropped_lines"] == 3
+    assert all(got[i]["clean_text"] == text for i, text, _ in rows[12:])
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:"
     texts = ["MIT License, mit-license", bsd, "source of binary forms in redistribution", "Under CC BY 4.0 and the Apache License", None, ""]
