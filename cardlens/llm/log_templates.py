@@ -108,7 +108,8 @@ def recurring_sentences(
     templates = kept.groupBy("leaf", "sentence_hash").agg(
         F.xxhash64("leaf", F.sort_array(F.collect_list(word))).alias("template"), F.count("constant").alias("constant"), F.count("*").alias("words")
     )
-    templates = templates.where(F.col("constant") >= min_constant * F.col("words"))
+    # read back from files, so that the join can split the rows of a very common sentence over tasks
+    templates = written(templates.where(F.col("constant") >= min_constant * F.col("words")), "sentence-templates")
     found = lines.drop("sentence").join(templates, ["leaf", "sentence_hash"])
     found = found.where(~F.col("shared") | (F.col("constant") >= min_words)).select(*_TEXT_KEY, *_PLACE, "template")
     found = written(found, "templates")
