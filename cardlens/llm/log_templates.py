@@ -10,9 +10,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType
 from xxhash import xxh64_intdigest
 
 from cardlens.llm.tables import written
@@ -24,13 +24,15 @@ _BYTES_BREAK = re.compile(_SENTENCE_BREAK.encode())
 _DIGIT = re.compile(rb"[0-9]")
 _TEXT_KEY = ("_text_hash", "_text_bytes")
 _PLACE = ("line_no", "sentence_no")
+LONG_WORDS = 8
+_SKETCH = 64
 
 
 def sentences_of(text: bytes, min_words: int, leading: int) -> Iterator[tuple[int, int, bool, int, bytes]]:
     """(line, number in the line, whether it shares the line, leaf, words) of every sentence.
 
     Words with a digit are fields. A sentence that shares its line needs ``min_words`` words. The leaf is a hash of the
-    number of words and the first ``leading`` of them.
+    number of words and the first ``leading`` of them; it is odd for sentences of ``LONG_WORDS`` words or more.
     """
     for line_no, line in enumerate(text.split(b"\n")):
         parts = _BYTES_BREAK.split(line)
@@ -42,19 +44,19 @@ def sentences_of(text: bytes, min_words: int, leading: int) -> Iterator[tuple[in
             if _DIGIT.search(part):
                 words = [FIELD if _DIGIT.search(word) else word for word in words]
             leaf = xxh64_intdigest(b"%d %b" % (len(words), b" ".join(words[:leading]))) - (1 << 63)
+            leaf = leaf | 1 if len(words) >= LONG_WORDS else leaf & ~1
             yield line_no, number, shared, leaf, b" ".join(words)
 
 
 def _leaves(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
-    """Every leaf that a text reaches, once."""
+    """The leaves that each text reaches, each once and in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [list({found[3] for found in sentences_of(text, min_words, leading)}) for text in raw_texts(batch.column(2))]
+            leaves = [sorted({found[3] for found in sentences_of(text, min_words, leading)}) for text in raw_texts(batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(leaves, pa.list_(pa.int64()))], [*_TEXT_KEY, "leaves"])
 
-    found = texts.mapInArrow(run, "_text_hash long, _text_bytes int, leaves array<long>")
-    return found.select(*_TEXT_KEY, F.explode("leaves").alias("leaf"))
+    return texts.mapInArrow(run, "_text_hash long, _text_bytes int, leaves array<long>")
 
 
 def _sentences(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
@@ -76,45 +78,89 @@ def _sentences(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
     return texts.mapInArrow(run, "_text_hash long, _text_bytes int, line_no int, sentence_no int, shared boolean, leaf long, sentence string")
 
 
-def _reached(rows: DataFrame, key: str, min_texts: int) -> DataFrame:
-    """Values of ``key`` that at least ``min_texts`` different texts have."""
-    once = rows.select(key, *_TEXT_KEY).distinct()
-    return once.groupBy(key).agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts).drop("texts")
+@F.pandas_udf(IntegerType())
+def _unrelated(sketches: pd.Series) -> pd.Series:
+    """How many texts are left if near copies, which share at least half of their leaves, count once."""
+
+    def near(a: set[int], b: set[int]) -> bool:
+        lowest = sorted(a | b)[:_SKETCH]
+        return 2 * sum(leaf in a and leaf in b for leaf in lowest) >= len(lowest)
+
+    def count(texts) -> int:
+        kept: list[set[int]] = []
+        for text in map(set, texts):
+            if not any(near(text, other) for other in kept):
+                kept.append(text)
+        return len(kept)
+
+    return sketches.map(count).astype("int32")
+
+
+def _recurring(found: DataFrame, leaves: DataFrame, min_texts: int, long_texts: int) -> DataFrame:
+    """Templates that ``min_texts`` different texts have, and long ones that ``long_texts`` unrelated texts have.
+
+    Only long templates of fewer than ``min_texts`` texts compare their texts, so the comparisons of each are bounded.
+    Templates with the same texts share them.
+    """
+    once = written(found.select("template", (F.col("constant") >= LONG_WORDS).alias("long"), *_TEXT_KEY).distinct(), "template-texts")
+    counts = written(once.groupBy("template", "long").agg(F.count("*").alias("texts")).where(F.col("texts") >= min(min_texts, long_texts)), "template-counts")
+    few = counts.where(F.col("long") & (F.col("texts") >= long_texts) & (F.col("texts") < min_texts))
+    members = written(once.join(few, "template", "left_semi").select("template", *_TEXT_KEY), "long-template-texts")
+    groups = members.groupBy("template").agg(F.sort_array(F.collect_list(F.struct(*_TEXT_KEY))).alias("group"))
+    groups = written(groups, "long-template-groups")
+    sketches = leaves.join(members.select(*_TEXT_KEY).distinct(), list(_TEXT_KEY), "left_semi")
+    sketches = written(sketches.select(*_TEXT_KEY, F.slice("leaves", 1, _SKETCH).alias("sketch")).distinct(), "text-sketches")
+    texts = groups.select("group").distinct().select("group", F.explode("group").alias("text")).select("group", "text.*")
+    texts = texts.join(sketches, list(_TEXT_KEY)).groupBy("group").agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
+    unrelated = texts.where(_unrelated("sketches") >= long_texts).select("group")
+    long = groups.join(unrelated, "group", "left_semi").select("template")
+    return counts.where(F.col("texts") >= min_texts).select("template").union(long)
 
 
 def recurring_sentences(
-    texts: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, min_words: int = 5,
+    texts: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, min_words: int = 5, long_texts: int = 3,
 ) -> DataFrame:
     """The sentences, by text, line and number, whose template occurs in at least ``min_texts`` different texts.
 
+    A template of at least ``LONG_WORDS`` constant words hardly recurs by chance, so ``long_texts`` texts are enough for
+    it. Near copies count as one of these, as a document isn't to be emptied because others were made from it.
+
     ``texts`` has the columns of its key and ``text``; copies count once. Sentences fall through a tree of fixed depth:
     first by their number of words, then by their first ``leading`` words. In a leaf, a word that stands at its position
     fewer than ``min_texts`` times is a field, as is any word with a digit; the words that are left make the template.
+    With ``long_texts`` in its place, they make a second template.
     Templates with less than ``min_constant`` of their words constant are no templates. A sentence that shares its line
     with others needs ``min_words`` constant words too, as short ones recur in prose by chance.
 
     A leaf that fewer texts reach can't hold a recurring template and ends there, so ordinary prose is dropped after
     one count. Equal sentences are counted before their words are. Nothing is gathered.
     """
-    leaves = written(_reached(_leaves(texts, min_words, leading), "leaf", min_texts), "template-leaves")
-    lines = _sentences(texts, min_words, leading).join(leaves, "leaf", "left_semi").distinct()
+    leaves = written(_leaves(texts, min_words, leading), "text-leaves")
+    reached = leaves.select(*_TEXT_KEY, F.explode("leaves").alias("leaf")).distinct().groupBy("leaf").agg(F.count("*").alias("texts"))
+    needed = F.when(F.col("leaf").bitwiseAND(1) == 1, min(min_texts, long_texts)).otherwise(min_texts)
+    reached = written(reached.where(F.col("texts") >= needed).select("leaf"), "template-leaves")
+    lines = _sentences(texts, min_words, leading).join(reached, "leaf", "left_semi").distinct()
     lines = written(lines.withColumn("sentence_hash", F.xxhash64("sentence")), "template-lines")
     different = lines.groupBy("leaf", "sentence_hash", "sentence").agg(F.count("*").alias("times"))
     words = different.select("leaf", "sentence_hash", "times", F.posexplode(F.split("sentence", " ")).alias("place", "word"))
     words = written(words, "template-words")
     constant = words.where(F.col("word") != FIELD.decode()).groupBy("leaf", "place", "word").agg(F.sum("times").alias("constant"))
-    kept = words.join(constant.where(F.col("constant") >= min_texts), ["leaf", "place", "word"], "left")
-    word = F.when(F.col("constant").isNotNull(), F.struct("place", "word"))
-    templates = kept.groupBy("leaf", "sentence_hash").agg(
-        F.xxhash64("leaf", F.sort_array(F.collect_list(word))).alias("template"), F.count("constant").alias("constant"), F.count("*").alias("words")
-    )
+    kept = words.join(constant.where(F.col("constant") >= min(min_texts, long_texts)), ["leaf", "place", "word"], "left")
+
+    def template(times: int) -> Column:
+        word = F.when(F.col("constant") >= times, F.struct("place", "word"))
+        return F.struct(F.xxhash64("leaf", F.sort_array(F.collect_list(word))).alias("template"), F.count(word).alias("constant"))
+
+    both = F.array_distinct(F.array(template(min_texts), template(long_texts)))
+    templates = kept.groupBy("leaf", "sentence_hash").agg(both.alias("both"), F.count("*").alias("words"))
+    templates = templates.select("leaf", "sentence_hash", "words", F.inline("both"))
     # read back from files, so that the join can split the rows of a very common sentence over tasks
-    templates = written(templates.where(F.col("constant") >= min_constant * F.col("words")), "sentence-templates")
+    templates = written(templates.where(F.col("constant") >= min_constant * F.col("words")).drop("words"), "sentence-templates")
     found = lines.drop("sentence").join(templates, ["leaf", "sentence_hash"])
-    found = found.where(~F.col("shared") | (F.col("constant") >= min_words)).select(*_TEXT_KEY, *_PLACE, "template")
+    found = found.where(~F.col("shared") | (F.col("constant") >= min_words)).select(*_TEXT_KEY, *_PLACE, "template", "constant")
     found = written(found, "templates")
-    recurring = written(_reached(found, "template", min_texts), "recurring-templates")
-    return found.join(recurring, "template", "left_semi").select(*_TEXT_KEY, *_PLACE)
+    recurring = written(_recurring(found, leaves, min_texts, long_texts), "recurring-templates")
+    return found.join(recurring, "template", "left_semi").select(*_TEXT_KEY, *_PLACE).distinct()
 
 
 @F.pandas_udf(StringType())
@@ -136,6 +182,7 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
 
 def without_recurring_lines(
     docs: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, min_words: int = 5, text_col: str = "text",
+    long_texts: int = 3,
 ) -> DataFrame:
     """``docs`` with ``clean_text``, the text without recurring lines and sentences, and ``n_dropped_lines``, their number.
 
@@ -145,7 +192,7 @@ def without_recurring_lines(
     docs = docs.drop("clean_text", "n_dropped_lines")
     key = [F.xxhash64(text_col).alias(_TEXT_KEY[0]), F.octet_length(text_col).alias(_TEXT_KEY[1])]
     texts = docs.where(F.col(text_col).isNotNull()).select(*key, F.col(text_col).alias("text"))
-    dropped = recurring_sentences(texts, min_texts, leading, min_constant, min_words)
+    dropped = recurring_sentences(texts, min_texts, leading, min_constant, min_words, long_texts)
     dropped = dropped.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct(*_PLACE)).alias("_dropped"))
     dropped = written(dropped, "dropped-lines")
     # the dropped lines grow with the corpus, so texts meet them in a merge join at every size

@@ -152,6 +152,17 @@ def test_passages_inside_lines_are_dropped_sentence_by_sentence(spark):
     assert all(got[i]["clean_text"] == text for i, text, _ in rows[12:])
 
 
+def test_long_sentences_recur_from_three_unrelated_texts(spark):
+    rng = np.random.default_rng(6)
+    long, short = f" {words(rng, 12)}.", f" {words(rng, 6)}."
+    own = [[f" {words(rng, 9)}." for _ in range(6)] for _ in range(4)]
+    rows = [(i, "Start." + "".join(o[:3]) + long + short + "".join(o[3:]), "s") for i, o in enumerate(own[:3])]
+    # near copies of one text keep the sentences that only they share
+    rows += [(10 + i, "Start." + "".join(own[3]) + f" {words(rng, 9)}.", "s") for i in range(4)]
+    got = {r["doc_id"]: r for r in without_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i]["clean_text"] == text.replace(long, "") and got[i]["n_dropped_lines"] == (i < 3) for i, text, _ in rows)
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:"
     texts = ["MIT License, mit-license", bsd, "source of binary forms in redistribution", "Under CC BY 4.0 and the Apache License", None, ""]
