@@ -48,6 +48,7 @@ class BenchmarkIndex:
         """(item, similarity, first shingle, shingles) of the best window for every item that the text holds.
 
         Only windows that share a shingle with an item of their size are fingerprinted; any other has similarity zero.
+        A text shorter than an item is one window, unless their sizes alone keep them from being similar enough.
         """
         places = np.flatnonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)])
         low, high = (np.searchsorted(self.known, hashes[places], side) for side in ("left", "right"))
@@ -57,11 +58,11 @@ class BenchmarkIndex:
         best: dict[int, tuple[float, int]] = {}
         shared = np.unique(np.concatenate([self.owner[a:b] for a, b in set(zip(low.tolist(), high.tolist()))]))
         for size in np.unique(self.sizes[shared]):
-            if size > len(hashes):
+            if len(hashes) / size < self.min_similarity:
                 break
-            items = np.flatnonzero(self.sizes == size)
-            for first, end in _stretches(places, size, len(hashes)):
-                prints = _fingerprints(hashes[first:end], size)
+            items, width = np.flatnonzero(self.sizes == size), min(size, len(hashes))
+            for first, end in _stretches(places, width, len(hashes)):
+                prints = _fingerprints(hashes[first:end], width)
                 close = np.zeros((len(prints), len(items)), bool)
                 for block, near in enumerate(self.near):
                     close |= near[prints[:, block, None], items]
@@ -69,11 +70,11 @@ class BenchmarkIndex:
                 distance = np.bitwise_count(prints[start] ^ self.prints[items[column]]).sum(axis=1)
                 within = distance <= self.max_distance
                 for place, item in zip((first + start[within]).tolist(), items[column[within]].tolist()):
-                    similarity = _similarity(Counter(hashes[place : place + size].tolist()), self.counts[item])
+                    similarity = _similarity(Counter(hashes[place : place + width].tolist()), self.counts[item])
                     if similarity >= self.min_similarity:
                         best[item] = max(best.get(item, (0.0, 0)), (similarity, -place))
         for item, (similarity, place) in sorted(best.items()):
-            yield self.ids[item], similarity, -place, int(self.sizes[item])
+            yield self.ids[item], similarity, -place, min(int(self.sizes[item]), len(hashes))
 
 
 def _shingles(text: bytes | None) -> np.ndarray:
@@ -108,7 +109,7 @@ def contaminated_passages(
 ) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words): each benchmark item that a document holds, at its best window.
 
-    A window holds as many words as the item. It counts if the weighted similarity of their five-word shingles is at
+    A window holds as many words as the item, or the whole text if that is shorter. It counts if the weighted similarity of their five-word shingles is at
     least ``min_similarity``; of equally similar windows the first counts. ``benchmark`` has ``item_id`` and ``text``.
     It is sent to the executors in parts of ``items_at_once`` items, each compared with all documents.
 

@@ -70,6 +70,17 @@ def test_planted_passages_are_found_and_clean_texts_left(spark):
     assert contaminated_passages(docs.limit(0), bench).isEmpty() and contaminated_passages(docs, bench.limit(0)).isEmpty()
 
 
+def test_a_text_that_is_an_item_short_of_a_word_is_found(spark):
+    item = words(np.random.default_rng(8), 59)
+    texts = [item.rsplit(" ", 1)[0], item.split(" ", 2)[2], " ".join(item.split()[:40])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in contaminated_passages(docs, bench).collect()}
+    assert {i: (r["first_word"], r["n_words"]) for i, r in found.items()} == {0: (0, 58), 1: (0, 57)}
+    assert found[0]["similarity"] == pytest.approx(54 / 55)
+    assert [r["doc_id"] for r in without_benchmark_passages(docs, bench).collect()] == [2]
+
+
 def test_water_filling_reshares_the_excess(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), ("d", 7, None)], "source string, source_size long, weight double")
     got = {r["source"]: r["target"] for r in water_fill(sources, 140.0, 2).collect()}
