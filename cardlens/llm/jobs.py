@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cardlens.llm.log_templates import without_recurring_lines
 from cardlens.llm.mixing import mixture
 from cardlens.llm.sharding import shard_of, shuffled_shards
 from cardlens.llm.simhash_groups import near_duplicate_groups
+from cardlens.llm.token_alignment import TokenizerPair, aligned_documents
 from cardlens.llm.url_filter import judge_urls, learn_sites, page_words
 from cardlens.sources.tables import read_table
 
@@ -101,3 +104,13 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
         F.col("licence_score").alias("score"),
     )
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how common the pairs of ids are that share bytes there.
+
+    ``tokenizer_dir`` holds the two vocabulary files and is ``TOKENIZER_DIR`` unless given.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = TokenizerPair.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return aligned_documents(read_table(spark, tables_dir, "documents"), tokenizers, digest=True).withColumnRenamed("groups", "groups_sha256")
