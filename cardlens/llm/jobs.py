@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.decontamination import contaminated_passages
+from cardlens.llm.jaccard_join import similar_documents
 from cardlens.llm.language_id import learn_languages, with_language
 from cardlens.llm.license_scan import scan_licences
 from cardlens.llm.line_cleaning import clean_lines
@@ -114,3 +115,8 @@ def document_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizers = TokenizerPair.read(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     return aligned_documents(read_table(spark, tables_dir, "documents"), tokenizers, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def document_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 in 100 of their four-word shingles, directly or through others."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), min_percent=85, shingle_words=4)
