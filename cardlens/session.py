@@ -75,11 +75,14 @@ def one_blas_thread_per_task(spark: SparkSession) -> None:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Deal rows evenly over at least one partition per core, for CPU-heavy work on each row (pixels, model heads).
+    """Give CPU-heavy work on each row (pixels, model heads) a partition per core at least.
 
-    The exchange costs less than that work, and no job runs to look at the partitions first. Streams stay as they are.
+    A table large enough to be read in as many splits stays as it is, so its bytes never cross the network; only a small
+    one is dealt anew. ``df`` should be a plain scan, as its splits are counted. Streams stay as they are.
     """
-    return df if df.isStreaming else df.repartition(work_partitions(df.sparkSession))
+    if df.isStreaming or df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(work_partitions(df.sparkSession))
 
 
 def work_partitions(spark: SparkSession) -> int:

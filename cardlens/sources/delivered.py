@@ -51,7 +51,7 @@ def delivered_records(files: DataFrame) -> DataFrame:
         value("description").alias("description"),
         value("card_identifier_id").try_cast("bigint").alias("card_identifier_id"),
         value("label").try_cast("double").alias("label"),
-        F.regexp_extract("path", r"(train|test)[^/]*$", 1).alias("split"),
+        F.regexp_extract("path", r"(?:^|/)(train|test)[^/]*$", 1).alias("split"),
         "path",
     )
     reason = F.when(F.col("id").isNull(), "bad_id").when(F.col("card_identifier_id").isNull(), "bad_card")

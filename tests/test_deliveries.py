@@ -4,8 +4,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cardlens.plans import images, listings
+from cardlens.functions import compose_text
+from cardlens.operators.model import head_logits
+from cardlens.plans import deliveries, images, listings
+from cardlens.plans.vectors import chosen_heads
 from cardlens.sources import photos as ph
+from cardlens.sources.image_bytes import decode_image
 
 # made-up deliveries: a byte order mark, CR LF, reordered and further columns, quotes, line breaks, a backslash
 FILES = [
@@ -53,3 +57,97 @@ def test_refresh_encodes_only_images_without_a_vector(spark, odd_dir, tmp_path):
     again = {r["id"]: r for r in images.refresh_image_vectors(spark, str(tmp_path)).collect()}
     assert not any(r["encoded"] for r in again.values())
     assert repr(sorted((i, r["emb"]) for i, r in again.items())) == repr(sorted((i, r["emb"]) for i, r in got.items()))
+
+
+def drawn_image(jvm, width, height, kind):
+    """A made-up picture of soft colours, as the JVM holds it."""
+    image = jvm.java.awt.image.BufferedImage(width, height, kind)
+    for x in range(width):
+        for y in range(height):
+            image.setRGB(x, y, ((60 + 5 * x) << 16 | (200 - 4 * y) << 8 | 90 + 2 * (x + y)) - (1 << 31))
+    return image
+
+
+def test_decoder_agrees_with_the_jvm(spark, tmp_path):
+    jvm = spark.sparkContext._jvm
+    folder, writers = tmp_path / "images", jvm.javax.imageio.ImageIO
+    folder.mkdir()
+    for i, (width, height, kind, progressive) in enumerate([(16, 16, 1, False), (33, 21, 1, False), (27, 35, 1, True), (19, 9, 10, False), (19, 9, 10, True)]):
+        writer = writers.getImageWritersByFormatName("jpg").next()
+        settings = writer.getDefaultWriteParam()
+        settings.setProgressiveMode(1 if progressive else 0)
+        file = jvm.java.io.File(str(folder / f"{i}.jpg"))
+        stream = writers.createImageOutputStream(file)
+        writer.setOutput(stream)
+        writer.write(None, jvm.javax.imageio.IIOImage(drawn_image(jvm, width, height, kind), None, None), settings)
+        stream.close()
+    for i, kind in ((10, 1), (11, 6), (12, 10), (13, 12)):
+        writers.write(drawn_image(jvm, 21, 14, kind), "png", jvm.java.io.File(str(folder / f"{i}.jpg")))
+    files = {row["id"]: row for row in ph.read_image_folder(spark, str(folder)).collect()}
+    assert len(files) == 9
+    for i, row in files.items():
+        image = decode_image((folder / f"{i}.jpg").read_bytes())
+        want = ph.to_rgb_array(row["data"], row["height"], row["width"], row["n_channels"]).astype(int)
+        got = image[:, :, :3].astype(int) if image.shape[2] > 1 else image.astype(int).repeat(3, axis=2)
+        assert got.shape == want.shape
+        # colour is stored at half size in JPEG files, and the two decoders blend it differently
+        assert np.abs(got - want).max() <= (12 if i < 10 else 0) and np.abs(got.mean((0, 1)) - want.mean((0, 1))).max() < 0.5
+
+
+def test_damaged_images_are_undecodable(spark, tmp_path):
+    jvm = spark.sparkContext._jvm
+    jvm.javax.imageio.ImageIO.write(drawn_image(jvm, 30, 30, 1), "jpg", jvm.java.io.File(str(tmp_path / "a.jpg")))
+    whole = (tmp_path / "a.jpg").read_bytes()
+    assert decode_image(whole) is not None
+    for data in (b"", b"<html></html>", whole[:40], whole[: whole.index(b"\xff\xda") + 14], whole[:-200], b"\x89PNG\r\n\x1a\n", b"\xff\xd8\xff"):
+        assert decode_image(data) is None
+
+
+def test_image_files_become_vectors(spark, mid_dir, tmp_path):
+    got = deliveries.embed_image_files(spark, mid_dir, size=24, out_dir=str(tmp_path)).collect()
+    files = {row["path"]: row["content"] for row in pq.read_table(f"{mid_dir}/image_files.parquet").to_pylist()}
+    assert {row["path"] for row in got} == {path for path in files if path.rsplit("/", 1)[1][:-4].isdigit()}
+    for row in got:
+        image = decode_image(files[row["path"]])
+        status = "ok" if image is not None else "undecodable" if files[row["path"]] else "empty"
+        assert (row["status"], row["height"], row["width"]) == (status, *(image.shape[:2] if image is not None else (None, None)))
+        assert (row["emb"] is None) == (image is None)
+        if image is not None and image.shape[0] == image.shape[1]:
+            colour = image[:, :, :3].reshape(-1, min(image.shape[2], 3)).mean(axis=0) / 255
+            assert np.allclose(row["emb"], (colour - [0.485, 0.456, 0.406]) / [0.229, 0.224, 0.225], atol=0.03)
+    failed = spark.read.parquet(str(tmp_path / "failed_files"))
+    assert failed.count() == sum(row["status"] != "ok" for row in got)
+
+
+def test_predictions_from_raw_files(spark, mid_dir, tmp_path):
+    got = deliveries.predict_delivered_listings(spark, mid_dir, out_dir=str(tmp_path)).collect()
+    table = listings.import_listing_files(spark, mid_dir).where("split = 'test'")
+    items = table.select("id", compose_text("title", "description").alias("text")).collect()
+    files = {row["path"].rsplit("/", 1)[1]: row["content"] for row in pq.read_table(f"{mid_dir}/image_files.parquet").to_pylist()}
+    heads, want = [head.as_dict() for head in chosen_heads(spark, mid_dir)], []
+    for item in items:
+        image = decode_image(files.get(f"{item['id']}.jpg", b""))
+        if image is None:
+            want.append((item["id"], None))
+            continue
+        colour = image[:, :, :3].reshape(-1, min(image.shape[2], 3)).mean(axis=0) / 255
+        text = np.array([[24 * sum(ord(c) % 24 == j for c in item["text"]) / len(item["text"]) for j in range(24)]])
+        logits = [head_logits(np.resize(colour, (1, 24)), text, head)[0] for head in heads]
+        want.append((item["id"], float(np.mean(1 / (1 + np.exp(-np.array(logits)))))))
+    order = lambda row: (row[0], row[1] or 0)
+    assert len(got) == len(want) > 0
+    for (a, p), (b, q) in zip(sorted(map(tuple, got), key=order), sorted(want, key=order)):
+        assert a == b and (p is None) == (q is None) and (p is None or abs(p - q) < 1e-5)
+    assert spark.read.parquet(str(tmp_path / "items_without_image")).count() == sum(p is None for _, p in got)
+
+
+def test_encoders_get_bounded_batches():
+    from cardlens.operators.encoders import ENCODE_CHUNK, in_chunks
+
+    sizes = []
+
+    def encoder(rows):
+        sizes.append(len(rows))
+        return np.array(rows)[:, None]
+
+    assert [int(v[0]) for v in in_chunks(encoder, list(range(100)))] == list(range(100)) and max(sizes) <= ENCODE_CHUNK
