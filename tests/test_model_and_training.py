@@ -118,7 +118,7 @@ def test_worker_states_merge_to_their_row_weighted_average():
         st["p"] = {k: rng.normal(size=a.shape) for k, a in st["p"].items()}
         states.append((int(rng.integers(1, 50)), st))
     merged = tr._merge_workers(pd.DataFrame(
-        [(2, n, 1.0, tr._pack(st)) for n, st in states], columns=["fold", "n", "loss_sum", "state"]
+        [(0, 2, n, 1.0, tr._pack(st)) for n, st in states], columns=["setting", "fold", "n", "loss_sum", "state"]
     )).iloc[0]
     total = sum(n for n, _ in states)
     assert merged["fold"] == 2 and merged["n"] == total and merged["loss_sum"] == 4
@@ -155,3 +155,31 @@ def test_a_fold_of_one_class_is_named(spark):
     )
     with pytest.raises(ValueError, match="fold 1"):
         tr.fit_heads(df)
+
+
+def test_heads_trained_by_several_workers_meet_the_accuracy_bar(spark, mid_dir, tmp_path):
+    from cardlens.plans import training as plans
+
+    assert plans.default_params().workers > 1
+    trained = plans.train_relevance_heads(spark, mid_dir, out_dir=str(tmp_path)).collect()
+    assert len(trained) == 5 and min(row["val_auc"] for row in trained) >= 0.7
+    scored = plans.train_and_score_catalog(spark, mid_dir).toPandas()
+    listings = spark.read.parquet(f"{mid_dir}/listings.parquet").where("label in (0, 1)").select("id", "card_identifier_id", "label")
+    rows = scored.dropna(subset=["fold", "y_pred"]).merge(listings.distinct().toPandas(), on=["id", "card_identifier_id"])
+    for _, fold in rows.groupby("fold"):
+        rank, positive = fold["y_pred"].rank(), fold["label"] == 1
+        n = positive.sum()
+        assert (rank[positive].sum() - n * (n + 1) / 2) / (n * (~positive).sum()) >= 0.7
+
+
+def test_settings_trained_together_equal_those_trained_alone(spark):
+    # made-up vectors with a linear rule
+    rng = np.random.default_rng(2)
+    v, t = rng.normal(size=(300, 4)), rng.normal(size=(300, 4))
+    rows = [(i, i // 3, i // 3 % 2, float(v[i, 0] + t[i, 1] > 0), v[i].tolist(), t[i].tolist()) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, card_identifier_id long, fold int, label double, img_emb array<float>, txt_emb array<float>")
+    settings = [tr.FitParams(epochs=2, hidden=8, workers=2, min_batches=8, pair_lambda=w, grad_accum=n) for w, n in ((0.0, 1), (0.1, 4))]
+    together = tr.fit_settings(df, settings)
+    for fp, result in zip(settings, together):
+        assert np.allclose(result.history, tr.fit_heads(df, fp).history)
+    assert together[0].history != together[1].history
