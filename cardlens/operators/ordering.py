@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlens.session import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -70,6 +72,23 @@ def running_sums(
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
 
 
+def sums_before(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str], suffix: str = "_before") -> DataFrame:
+    """``running_sums`` for any number of groups of any size, whose ranges follow the data.
+
+    ``df`` has each (group, ``order_col``) once. Spark samples split points for its range partitions, so a large group
+    spreads over many of them and small ones share one. The ranges are kept in the checkpoint folder, since a second
+    sampling could cut elsewhere; then each group's ranges get the sums of those before them.
+    """
+    group_cols = list(group_cols)
+    ranged = cut_lineage(df.repartitionByRange(*group_cols, order_col).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(c) for c in sum_cols])
+    starts = totals.select(*group_cols, "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_start_{c}") for c in sum_cols])
+    lower = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = [(F.col(f"_start_{c}") + F.coalesce(F.sum(c).over(lower), F.lit(0))).alias(f"{c}{suffix}") for c in sum_cols]
+    return ranged.join(starts, [*group_cols, "_range"]).select(*df.columns, *before)
+
+
 def dense_positions(
     df: DataFrame,
     group_cols: Sequence[str],

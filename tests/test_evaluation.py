@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def test_auc_matches_brute_force_with_ties(spark):
     pos = [r[3] for r in rows if r[2] == 1.0]
     neg = [r[3] for r in rows if r[2] == 0.0]
     want = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
-    got = ev.exact_auc(df, ["g"], n_buckets=4).first()["auc"]
+    got = ev.exact_auc(df, ["g"]).first()["auc"]
     assert got == pytest.approx(want, abs=1e-12)
     approx = ev.binned_auc(df, ["g"]).first()["auc"]
     assert abs(approx - want) < 0.005
@@ -89,3 +90,45 @@ def test_pairs_of_a_hot_card_are_whole_and_spread_over_blocks(spark):
 
 def test_evaluate_oof_run_matches_sql(spark, mid_dir):
     assert_same_rows(pe.evaluate_oof_run(spark, mid_dir), pe.OOF_FOLD_METRICS_SQL, mid_dir)
+
+
+def test_pair_loss_by_ranges_equals_all_pairs_and_takes_a_very_large_card(spark):
+    rng = np.random.default_rng(9)
+    # made-up logits, extreme ones among them
+    cards = {card: (rng.normal(0, 4, card % 5), rng.normal(1, 9, card % 7)) for card in range(40)}
+    cards[50] = np.array([800.0, -800.0, 0.3]), np.array([800.0, -800.0, 0.3, 1 / 16])
+    rows = [(0, card, float(y), float(z)) for card, sides in cards.items() for y, side in enumerate(sides) for z in side]
+    df = spark.createDataFrame(rows, "fold int, card_identifier_id long, label double, logit double")
+    got = {r["card_identifier_id"]: r for r in ev.card_pair_losses(df, ["fold"]).collect()}
+    want = {c: np.logaddexp(0, neg[None] - pos[:, None]).mean() for c, (neg, pos) in cards.items() if len(neg) and len(pos)}
+    assert set(got) == set(want)
+    for card, loss in want.items():
+        assert abs(got[card]["card_bpr"] - loss) < 1e-11 * max(1, loss) and got[card]["n_pairs"] == len(cards[card][0]) * len(cards[card][1])
+    large = spark.range(1_000_000).selectExpr("0 fold", "7L card_identifier_id", "double(id % 2) label", "id / 1e5 logit")
+    low, high = np.arange(0, 1_000_000, 2) / 1e5, np.arange(1, 1_000_000, 2) / 1e5
+    sample = np.random.default_rng(1).integers(0, 500_000, (2, 400_000))
+    mean = np.logaddexp(0, low[sample[0]] - high[sample[1]]).mean()
+    assert abs(ev.card_pair_losses(large, ["fold"]).first()["card_bpr"] - mean) < 0.02
+
+
+def test_auc_of_groups_from_one_row_to_many(spark):
+    rng = np.random.default_rng(10)
+    rows = [(int(g), float(rng.integers(0, 2)), float(rng.integers(0, 300) / 10)) for g in np.repeat([1, 2, 3, 4], [5000, 40, 3, 1])]
+    df = spark.createDataFrame(rows, "fold int, label double, logit double")
+    for r in ev.exact_auc(df, ["fold"]).collect():
+        pos, neg = (np.array([z for g, y, z in rows if g == r["fold"] and y == label]) for label in (1, 0))
+        if not len(pos) or not len(neg):
+            assert r["auc"] is None
+        else:
+            wins = (pos[:, None] > neg).sum() + 0.5 * (pos[:, None] == neg).sum()
+            assert abs(r["auc"] - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_gradients_agree_with_finite_differences(spark, odd_dir):
+    from cardlens.plans.gradients import gradient_check
+
+    rows = gradient_check(spark, odd_dir).collect()
+    assert len(rows) == 30 and len({row["n_items"] for row in rows}) == 1
+    for row in rows:
+        assert abs(row["slope"] - row["numeric_slope"]) < 1e-8 and row["grad_norm"] >= abs(row["slope"])
+    assert max(abs(row["slope"]) for row in rows) > 0.01
