@@ -23,7 +23,7 @@ _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 class LanguageModel:
     """A trained network and the languages it tells apart, in the order of its classes."""
 
-    network: ByteGru
+    network: ByteGru | None
     languages: list[str]
 
 
@@ -33,12 +33,13 @@ def learn_languages(
     """Train on one window of 64 bytes from about ``per_language`` texts of each language.
 
     The sample is chosen by a hash of the id, so it is the same for every partitioning, and its size does not grow with
-    the table. Rows with a null or empty text, or a null language, teach nothing. Fails if no row is left.
+    the table. Rows with a null or empty text, or a null language, teach nothing. If no row is left, the model knows no
+    language and calls every text ``und``.
     """
     rows = labelled.where((F.length(text_col) > 0) & F.col(lang_col).isNotNull())
     counts = {row[0]: row[1] for row in rows.groupBy(lang_col).count().collect()}
     if not counts:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel(None, [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share[F.col(lang_col)] * (1 << 20)
     start = F.pmod(F.xxhash64(id_col, F.lit(1)), F.greatest(F.octet_length(text_col) - WINDOW, F.lit(0)) + 1)
@@ -88,6 +89,8 @@ def with_language(
     replaced; all others pass through. Repeated rows stay and an empty table gives an empty one.
     """
     docs = docs.drop(lang_col, score_col)
+    if not model.languages:
+        return docs.withColumns({lang_col: F.lit(UNDETERMINED), score_col: F.lit(0.0)})
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,10 +86,10 @@ def mixture(
     targets = targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     cuts = _cuts(rows, targets).withColumnRenamed("source", "_cut_source")
     targets = targets.join(cuts, targets["source"].eqNullSafe(cuts["_cut_source"]), "left")
-    targets = written(targets.select(F.col("source").alias("_source"), "source_size", "target", "whole", "upto"), "source-targets")
+    targets = written(targets.select(F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"), F.col("upto").alias("_upto")), "source-targets")
     mixed = docs.join(targets, docs[source_col].eqNullSafe(targets["_source"]))
-    taken_again = F.coalesce(_draw(seed, id_col) < F.col("upto"), F.lit(False)).cast("int")
-    return mixed.withColumn("repeats", F.col("whole") + taken_again).drop("_source", "whole", "upto")
+    taken_again = F.coalesce(_draw(seed, id_col) < F.col("_upto"), F.lit(False)).cast("int")
+    return mixed.withColumn("repeats", F.col("_whole") + taken_again).drop("_source", "_whole", "_upto")
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

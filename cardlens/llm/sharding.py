@@ -67,8 +67,7 @@ def shuffled_shards(
     before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "_bucket").agg(F.count("*").alias("_rows"))
     starts = starts.select("shard", "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    # one row for each bucket_bytes of text: 100 TB make 6 million rows of 20 bytes
-    placed = placed.join(F.broadcast(starts), ["shard", "_bucket"])
+    placed = placed.join(starts, ["shard", "_bucket"])
     order = [id_col, "_crc"]
     placed = placed.withColumn("_crc", F.crc32(text_col))
     schema = placed.drop("_bucket", "_start").withColumn("slot", F.lit(0).cast("long")).schema

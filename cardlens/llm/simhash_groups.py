@@ -17,6 +17,8 @@ from cardlens.llm.words import folded_words, raw_texts, shingle_hashes, simhash
 BLOCK_ROWS = 1 << 16
 _SLICE = 16
 _PAIRWISE = 8
+# Rows without an id get one from here on, by their text.
+_UNNAMED = 1 << 62
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,8 +150,12 @@ def near_duplicate_groups(
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents whose id is the smallest of their near-duplicate group, with all their columns.
 
-    Rows that share an id are one document and stay or go together. Rows without an id go.
+    Rows that share an id are one document and stay or go together. Rows without an id come after all others: one of
+    them stays where no row with an id is near, and equal texts without ids count once.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    unnamed = F.xxhash64("text").bitwiseAND(F.lit(_UNNAMED - 1)) + F.lit(_UNNAMED)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = near_duplicate_groups(keyed, shingle_words, max_distance, id_col="_key")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    rows = keyed.where("doc_id is not null").unionByName(keyed.where("doc_id is null").dropDuplicates(["_key"]))
+    return rows.join(kept, "_key", "left_semi").drop("_key")

@@ -133,9 +133,9 @@ def judge_urls(
     sites = pages.select(site.alias("_site")).distinct()
     names = sites.select("_site", F.explode(F.regexp_extract_all(F.lower("_site"), F.lit(f"({_NAME})"), 1)).alias("name"))
     name_odds = written(_name_odds(names.select("name").distinct(), corpus_words, model), "name-odds")
-    site_odds = names.join(name_odds, "name").groupBy("_site").agg(F.sum("odds").alias("odds"))
+    site_odds = names.join(name_odds, "name").groupBy("_site").agg(F.sum("odds").alias("_odds"))
     judged = pages.withColumn("_site", site).join(site_odds, "_site", "left").drop("_site")
-    judged = judged.withColumn("block_odds", F.coalesce("odds", F.lit(0.0)) + model.prior).drop("odds")
+    judged = judged.withColumn("block_odds", F.coalesce("_odds", F.lit(0.0)) + model.prior).drop("_odds")
     ruled = fitting_rule(F.col("host"), F.col("path"), rules)
     scored = F.when(F.col("block_odds") > 1e-9, "block").otherwise("allow")
     return judged.withColumn("rule", ruled["rule"]).withColumn("verdict", F.coalesce(ruled["verdict"], scored))
