@@ -209,28 +209,26 @@ def _in_block_pairs(rows: DataFrame, group: str, weight: str, limit: int) -> Dat
     return rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
 
-def spanning_links(count: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect whatever ``near`` connects among ``count`` rows; ``near(rows, pivots)`` tells which are linked.
+def pieces(count: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` rows, one row of the piece that links connect it to, the same for the whole piece.
 
-    A row leaves as soon as it is reached and only looks for those that are left, so a dense group costs few comparisons.
+    ``near(rows, pivots)`` tells which are linked. A row leaves as soon as it is reached and only looks for those that
+    are left, so a dense group costs few comparisons.
     """
-    rest, waiting, width = np.arange(count), np.arange(0), 1
+    piece, rest, waiting = np.arange(count), np.arange(count), np.arange(0)
     while len(rest):
-        if len(waiting):
-            pivots, waiting = waiting[:_PIVOTS], waiting[_PIVOTS:]
-        else:
-            pivots, rest = rest[:width], rest[width:]
-            width = min(2 * width, _PIVOTS)
-        rows = np.r_[pivots, rest]
-        linked = near(rows, pivots)
-        row, pivot = np.nonzero(linked)
-        yield rows[row], pivots[pivot]
-        reached = linked[len(pivots):].any(axis=1)
+        if not len(waiting):
+            seed, waiting, rest = rest[0], rest[:1], rest[1:]
+        pivots, waiting = waiting[:_PIVOTS], waiting[_PIVOTS:]
+        reached = near(rest, pivots).any(axis=1)
+        piece[rest[reached]] = seed
         waiting, rest = np.r_[waiting, rest[reached]], rest[~reached]
+    return piece
 
 
 def _links_within(compare: Callable[[list], Callable[[np.ndarray, np.ndarray], np.ndarray]]):
-    """Turns rows sorted by (group, low, high), then node and further columns, into links (u, v) within each group."""
+    """Turns rows sorted by (group, low, high), then node and further columns, into one link (u, v) for each node that
+    others of its group are linked with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
@@ -238,10 +236,9 @@ def _links_within(compare: Callable[[list], Callable[[np.ndarray, np.ndarray], n
         def links() -> pa.RecordBatch:
             node, *columns = zip(*held)
             node = np.array(node)
-            found = list(spanning_links(len(node), compare(columns))) if len(node) > 1 else []
-            sides = [np.concatenate([np.empty(0, np.int64), *(node[side] for side in sides)]) for sides in (zip(*found) if found else ((), ()))]
-            other = sides[0] != sides[1]
-            return pa.RecordBatch.from_arrays([pa.array(side[other]) for side in sides], ["u", "v"])
+            piece = node[pieces(len(node), compare(columns))]
+            linked = piece != node
+            return pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(piece[linked])], ["u", "v"])
 
         for batch in batches:
             done = []
