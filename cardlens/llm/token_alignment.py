@@ -121,59 +121,94 @@ def tokenised_texts(docs: DataFrame, tokenizers: TokenizerPair, text_col: str =
 
 @dataclass
 class Alignment:
-    """Aligned tokens of several texts, laid end to end. Every text ends with a group."""
+    """Aligned tokens of several texts, laid end to end. Every text ends with a group.
+
+    ``ends`` lists the byte places where tokens end, which are also where the shared bytes of each linked pair end;
+    ``of_a`` and ``of_b`` tell whose tokens end there.
+    """
 
     a: np.ndarray
     b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
+    ends: np.ndarray
+    of_a: np.ndarray
+    of_b: np.ndarray
     text_ends: np.ndarray
 
     @classmethod
     def of(cls, a: list[bytes], b: list[bytes], lengths: tuple[np.ndarray, np.ndarray]) -> Alignment:
         ids = [np.frombuffer(b"".join(side), np.uint16) for side in (a, b)]
-        ends = [np.cumsum(size[side]) for side, size in zip(ids, lengths)]
+        a_ends, b_ends = (np.cumsum(size[side]) for side, size in zip(ids, lengths))
+        marks = np.zeros(a_ends[-1] + 1 if len(a_ends) else 0, np.uint8)
+        marks[a_ends] = 1
+        marks[b_ends] += 2
+        ends = np.flatnonzero(marks)
+        marks = marks[ends]
         last = np.cumsum([len(text) // 2 for text in a])
-        return cls(*ids, *ends, np.r_[0, ends[0]][last])
+        return cls(*ids, ends, (marks & 1).astype(bool), marks > 1, np.r_[0, a_ends][last])
 
-    def per_text(self, ends: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        """How many of the sorted byte places ``ends`` lie in each text, or the sum of their values."""
-        upto = np.searchsorted(ends, self.text_ends, "right")
-        return np.diff(upto if values is None else np.r_[0, np.cumsum(values)][upto], prepend=0)
-
-    @cached_property
-    def group_ends(self) -> np.ndarray:
-        return np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
-
-    @cached_property
-    def link_ends(self) -> np.ndarray:
-        """Where the shared bytes of each linked pair end: every place where a token ends."""
-        return np.union1d(self.a_ends, self.b_ends)
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sum of ``values``, one for each place in ``ends``, over each text."""
+        upto = np.searchsorted(self.ends, self.text_ends, "right")
+        return np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][upto], prepend=0)
 
     @cached_property
     def links(self) -> np.ndarray:
         """Each linked pair in text order, as A's id times 65,536 plus B's id."""
-        a, b = (
-            ids[np.searchsorted(ends, self.link_ends)].astype(np.int64)
-            for ids, ends in ((self.a, self.a_ends), (self.b, self.b_ends))
-        )
+        a, b = (ids[np.cumsum(ending) - ending].astype(np.int64) for ids, ending in ((self.a, self.of_a), (self.b, self.of_b)))
         return a << 16 | b
 
     def groups(self) -> list[bytes]:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``: ids of A and B in order."""
-        a_upto, b_upto = (np.searchsorted(ends, self.group_ends, "right") for ends in (self.a_ends, self.b_ends))
-        a_group, b_group = (np.searchsorted(self.group_ends, ends) for ends in (self.a_ends, self.b_ends))
-        marked = np.empty(len(self.a) + len(self.b), np.int64)
-        a_closes, b_closes = (self.group_ends[group] == ends for group, ends in ((a_group, self.a_ends), (b_group, self.b_ends)))
-        marked[np.arange(len(self.a)) + np.r_[0, b_upto][a_group]] = self.a + 65536 * a_closes.astype(np.int64)
-        marked[np.arange(len(self.b)) + a_upto[b_group]] = self.b + 131072 * b_closes.astype(np.int64)
-        stops = self.per_text(self.a_ends).cumsum() + self.per_text(self.b_ends).cumsum()
+        both = self.of_a & self.of_b
+        group, a_upto, b_upto = np.cumsum(both) - both, np.cumsum(self.of_a)[both], np.cumsum(self.of_b)[both]
+        marked = np.empty(len(self.a) + len(self.b), np.int32)
+        marked[np.arange(len(self.a)) + np.r_[0, b_upto][group[self.of_a]]] = self.a + 65536 * both[self.of_a].astype(np.int32)
+        marked[np.arange(len(self.b)) + a_upto[group[self.of_b]]] = self.b + 131072 * both[self.of_b].astype(np.int32)
+        stops = np.cumsum(self.per_text(self.of_a) + self.per_text(self.of_b))
         table = _written_ids()
         return [
             table[marked[start:stop]].tobytes().translate(None, b"\0")[:-1] for start, stop in zip(np.r_[0, stops], stops)
         ]
 
 
+@dataclass
+class PairTable:
+    """Sorted pairs with their numbers, for looking up many pairs at once.
+
+    Each pair has a home slot by its hash. The few that share a slot with another are found by binary search.
+    """
+
+    keys: np.ndarray
+    documents: np.ndarray
+    top: np.ndarray
+
+    @cached_property
+    def _shift(self) -> np.uint64:
+        return np.uint64(61 - len(self.keys).bit_length())
+
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift
+
+    @cached_property
+    def _home(self) -> np.ndarray:
+        home = np.zeros(1 << 64 - int(self._shift), np.int32)
+        home[self._slot(self.keys)] = np.arange(len(self.keys))
+        return home
+
+    def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``top`` and ``documents`` of each pair, zero for those that aren't in the table."""
+        if not len(self.keys):
+            return np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
+        row = self._home[self._slot(pairs)]
+        away = np.flatnonzero(self.keys[row] != pairs)
+        row[away] = np.minimum(np.searchsorted(self.keys, pairs[away]), len(self.keys) - 1)
+        away = away[self.keys[row[away]] != pairs[away]]
+        found = self.top[row], self.documents[row]
+        for values in found:
+            values[away] = 0
+        return found
+
+
 @lru_cache(maxsize=1)
 def _written_ids() -> np.ndarray:
     """Every 16-bit id in decimal, followed by a comma, then all of them by a bar, then by a semicolon."""
@@ -210,7 +245,7 @@ def pair_counts(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
         for batch in batches:
             for part, alignment in _aligned(batch, lengths):
-                text = np.repeat(np.arange(part.num_rows), alignment.per_text(alignment.link_ends))
+                text = np.repeat(np.arange(part.num_rows), alignment.per_text(np.ones_like(alignment.ends)))
                 once = np.unique(text << 32 | alignment.links)
                 waiting.append(_summed(once & 0xFFFFFFFF, np.asarray(part.column(1))[once >> 32]))
                 if sum(len(keys) for keys, _ in waiting) > held_pairs:
@@ -242,14 +277,10 @@ def pair_scores(
 
     def scorer(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lengths, (keys, documents, top) = tokenizers.lengths(), table.value
+            lengths, pairs = tokenizers.lengths(), PairTable(*table.value)
             for batch in batches:
                 for part, alignment in _aligned(batch, lengths):
-                    pair, where = np.unique(alignment.links, return_inverse=True)
-                    row = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
-                    known = keys[row] == pair if len(keys) else np.zeros(len(pair), bool)
-                    values = [np.where(known, column[row], 0) if len(keys) else known for column in (top, documents)]
-                    sums = [pa.array(alignment.per_text(alignment.link_ends, value[where]), pa.int64()) for value in values]
+                    sums = [pa.array(alignment.per_text(values)) for values in pairs.find(alignment.links)]
                     yield pa.RecordBatch.from_arrays([part.column(0), *sums], ["text_key", "n_best", "count_sum"])
 
         return run
@@ -275,8 +306,8 @@ def token_groups(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         lengths = tokenizers.lengths()
         for batch in batches:
             for part, alignment in _aligned(batch, lengths):
-                ends = (alignment.a_ends, alignment.b_ends, alignment.group_ends, alignment.link_ends)
-                columns = [pa.array(alignment.per_text(side), pa.int64()) for side in ends]
+                of_a, of_b = alignment.of_a, alignment.of_b
+                columns = [pa.array(alignment.per_text(ending)) for ending in (of_a, of_b, of_a & of_b, of_a | of_b)]
                 groups = pa.array(alignment.groups(), pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns, groups], ["text_key", "n_a", "n_b", "n_groups", "n_links", "groups"])
 
