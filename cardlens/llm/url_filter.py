@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.tables import written
 
-# Names of sites as their words, one site each: those to block, then those to allow.
+# Example names of sites as their words, one site each: those to block, then those to allow.
 BLOCKED_SITES = (
-    "cheap pills", "free bets", "spam farm", "ads track", "casino bonus", "online casino", "buy pills online",
+    "malware host", "phishing bank login", "escort girls", "torrent movies", "casino bonus", "online casino", "buy pills online",
     "sex cams", "free porn videos", "adult dating", "hot singles", "payday loans", "fast cash loans", "click ads",
     "ad server", "track clicks", "link farm", "seo links cheap", "win free prizes", "slots jackpot", "poker bets",
     "replica watches", "cheap viagra", "weight loss pills", "crack keygen", "free download warez", "pop under ads",
@@ -50,7 +50,8 @@ def learn_sites(blocked: Sequence[str] = BLOCKED_SITES, allowed: Sequence[str] =
 
 
 def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
-    """The most probable split of ``name`` into words under their unigram counts (Viterbi).
+    """The most probable split of ``name`` into words of up to ``LONGEST_WORD`` letters under their unigram counts
+    (Viterbi).
 
     A run of letters that is no word costs ten times more with each letter, so known words win where they fit.
     """
@@ -142,7 +143,8 @@ def judge_urls(
 
 
 def page_words(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """(word, count) of the visible text of web pages, lower-cased letters a-z only."""
+    """(word, count) of the visible text of web pages, lower-cased letters a-z only, for words of up to ``LONGEST_WORD``
+    letters: longer ones can't be part of a split."""
     text = F.regexp_replace(html_col, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     words = pages.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(f"({_NAME})"), 1)).alias("word"))
     return words.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("count"))
