@@ -9,6 +9,8 @@ from cardlens.functions import compose_text
 from cardlens.operators.encoders import ChannelMeanEncoder, CodePointEncoder, MeanColourEncoder, embed_rgb, embed_strings, tensor_vectors
 from cardlens.operators.images import IMAGE_SIZE, PIXEL_COLS
 from cardlens.operators.model import mean_probability, score_with_heads
+from cardlens.plans.estimator import RelevanceEnsemble, RelevanceEnsembleModel
+from cardlens.plans.folds import folded_listings
 from cardlens.plans.vectors import chosen_heads
 from cardlens.session import cut_lineage, one_blas_thread_per_task, scratch_path, spread_for_cpu
 from cardlens.sources.delivered import delivered_records
@@ -52,28 +54,66 @@ def embed_image_files(
     return done
 
 
-def predict_delivered_listings(
-    spark: SparkSession, tables_dir: str, image_encoder=None, text_encoder=None, model_path: str | None = None,
-    out_dir: str | None = None,
+def delivered_features(
+    spark: SparkSession, tables_dir: str, out_dir: str, image_encoder=None, text_encoder=None, splits: tuple[str, ...] = ("train", "test"),
 ) -> DataFrame:
-    """Score the test listings of newly delivered files: raw listing and image files in, a prediction file out.
+    """The delivered records of ``splits`` with id and card: label, split and the vectors of image and model text.
 
     ``image_encoder`` maps an RGB ``uint8[h, w, 3]`` image to a vector, ``text_encoder`` a list of model texts to one
-    vector each; by default mean colours and code point shares. The heads are those of ``model_path``, a model table
-    that training wrote, or the stored ones. ``y_pred`` is the mean of their probabilities, null without a decodable
-    image. Writes under ``out_dir`` (default: a fresh folder under the checkpoint folder) ``predictions``, with a header
-    row, ``items_without_image`` and ``records_without_keys``.
+    vector each; by default mean colours and code point shares. ``img_emb`` is null without a decodable image. Writes
+    ``items_without_image`` and ``records_without_keys`` under ``out_dir``.
     """
-    out_dir = (out_dir or scratch_path(spark, "delivered-predictions")).rstrip("/")
-    records = cut_lineage(delivered_records(read_table(spark, tables_dir, "listing_files")).where("split = 'test'"))
+    records = cut_lineage(delivered_records(read_table(spark, tables_dir, "listing_files")).where(F.col("split").isin(*splits)))
     records.where("reason is not null").write.mode("errorifexists").parquet(f"{out_dir}/records_without_keys")
-    items = records.where("reason is null").select("id", CARD, compose_text("title", "description").alias("text"))
+    items = records.where("reason is null").select("id", CARD, "label", "split", compose_text("title", "description").alias("text"))
 
     files = item_images(spread_for_cpu(read_table(spark, tables_dir, "image_files")))
     listed = files.join(items.select("id").distinct(), "id", "left_semi")
     images = embed_rgb(decoded_files(listed, ("path", "id")), image_encoder or MeanColourEncoder(), "img_emb", spread=False)
     images = images.groupBy("id").agg(F.first("img_emb").alias("img_emb"))
-    rows = cut_lineage(embed_strings(items, text_encoder or CodePointEncoder()).join(images, "id", "left"))
+    rows = cut_lineage(embed_strings(items, text_encoder or CodePointEncoder()).drop("text").join(images, "id", "left"))
     rows.where("img_emb is null").select("id", CARD).write.mode("errorifexists").parquet(f"{out_dir}/items_without_image")
+    return rows
+
+
+def predict_delivered_listings(
+    spark: SparkSession, tables_dir: str, image_encoder=None, text_encoder=None, model_path: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score the test listings of newly delivered files: raw listing and image files in, a prediction file out.
+
+    Encoders and reports are those of ``delivered_features``. The heads are those of ``model_path``, a model table that
+    training wrote, or the stored ones. ``y_pred`` is the mean of their probabilities, null without a decodable image.
+    Writes ``predictions``, with a header row, under ``out_dir`` (default: a fresh folder under the checkpoint folder).
+    """
+    out_dir = (out_dir or scratch_path(spark, "delivered-predictions")).rstrip("/")
+    rows = delivered_features(spark, tables_dir, out_dir, image_encoder, text_encoder, ("test",))
     scored = score_with_heads(rows, chosen_heads(spark, tables_dir, model_path=model_path))
     return read_predictions(spark, write_predictions(scored.select("id", mean_probability("z").alias("y_pred")), f"{out_dir}/predictions"))
+
+
+def train_and_score(features: DataFrame, out_dir: str, image_encoder: str, text_encoder: str) -> DataFrame:
+    """Train five fold heads on the labelled train rows of ``features``, save them, and score its test rows with the
+    heads as loaded. The encoders' names are kept with the heads.
+
+    Writes the fitted ``model``, the AUC of each fold and epoch as ``history``, and ``predictions`` with a header row.
+    """
+    stage = RelevanceEnsemble(imageEncoder=image_encoder, textEncoder=text_encoder)
+    fitted = stage.fit(folded_listings(features))
+    fitted.history.write.mode("errorifexists").parquet(f"{out_dir}/history")
+    fitted.save(f"{out_dir}/model")
+    scored = RelevanceEnsembleModel.load(f"{out_dir}/model").transform(features.where("split = 'test'"))
+    return read_predictions(features.sparkSession, write_predictions(scored, f"{out_dir}/predictions"))
+
+
+def train_on_delivered_files(
+    spark: SparkSession, tables_dir: str, image_encoder=None, text_encoder=None, names: tuple[str, str] = ("mean colour", "code points"),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """From raw labelled listing files and image files to saved fold heads and predictions for the delivered test rows.
+
+    ``names`` are the encoders' names. See ``delivered_features`` and ``train_and_score`` for what is written under
+    ``out_dir`` (default: a fresh folder under the checkpoint folder).
+    """
+    out_dir = (out_dir or scratch_path(spark, "delivered-training")).rstrip("/")
+    return train_and_score(delivered_features(spark, tables_dir, out_dir, image_encoder, text_encoder), out_dir, *names)

@@ -9,7 +9,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators.model import mean_probability, score_with_heads
-from cardlens.operators.training import FitParams, fit_heads, model_table
+from cardlens.operators.training import FitParams, fit_heads, history_table, model_table
 from cardlens.plans.training import HEAD_LR, IMAGE_SIZE, MAX_LEN
 from cardlens.sources import vectors as vec
 from cardlens.sources.heads import Head, fetch_heads, head_shapes, heads_from_rows, validate_heads
@@ -60,16 +60,19 @@ class RelevanceEnsemble(Estimator, _Columns, DefaultParamsReadable, DefaultParam
         )
         result = fit_heads(rows.where("img_emb is not null and txt_emb is not null"), settings)
         table = model_table(dataset.sparkSession, result, value("imageEncoder"), value("textEncoder"), IMAGE_SIZE, MAX_LEN)
-        return self._copyValues(RelevanceEnsembleModel(table))
+        return self._copyValues(RelevanceEnsembleModel(table, history_table(dataset.sparkSession, result)))
 
 
 class RelevanceEnsembleModel(Model, _Columns, MLReadable, MLWritable):
-    """Adds the mean probability of all fold heads, null where a vector is missing. ``table`` is the model table."""
+    """Adds the mean probability of all fold heads, null where a vector is missing.
 
-    def __init__(self, table: DataFrame | None = None):
+    ``table`` is the model table. ``history`` has each fold's loss and AUC by epoch; it isn't saved with the model.
+    """
+
+    def __init__(self, table: DataFrame | None = None, history: DataFrame | None = None):
         super().__init__()
         self._set_column_defaults()
-        self.table = table
+        self.table, self.history = table, history
 
     def heads(self) -> list[Head]:
         """The heads by fold, after a check of their parameters, shapes and encoders."""

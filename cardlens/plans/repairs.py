@@ -58,7 +58,8 @@ iv AS (SELECT id, MIN(emb)::DOUBLE[] AS v FROM image_vectors WHERE encoder = 'im
        AND len(list_filter(emb, lambda e: NOT isfinite(e))) = 0 GROUP BY id),
 tv AS (SELECT card_identifier_id, MIN(emb)::DOUBLE[] AS t FROM text_vectors WHERE encoder = 'txt-mini12-256-v2' AND len(emb) = 24
        AND len(list_filter(emb, lambda e: NOT isfinite(e))) = 0 GROUP BY card_identifier_id),
-x AS (SELECT items.id, v, t FROM items JOIN iv USING (id) JOIN tv USING (card_identifier_id)),
+x AS (SELECT items.id, v, t FROM items JOIN iv USING (id) JOIN tv USING (card_identifier_id)
+      WHERE items.id NOT IN (SELECT id FROM stored GROUP BY id HAVING COUNT(*) = 5)),
 """ + HEADS_SQL + """
 SELECT items.id, f.fold::INTEGER AS fold, COALESCE(stored.logit, zs.z) AS logit, stored.logit IS NULL AND zs.z IS NOT NULL AS filled
 FROM items CROSS JOIN range(5) f(fold) LEFT JOIN stored ON stored.id = items.id AND stored.fold = f.fold
