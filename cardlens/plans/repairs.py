@@ -1,12 +1,15 @@
-"""Repairs of earlier runs: test logits that an interrupted run left out, and labels that its predictions contradict."""
+"""Repairs of earlier runs: test logits that an interrupted run left out, labels that its predictions contradict, and
+probabilities that are off."""
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions import is_finite, is_valid_label, sigmoid
 from cardlens.operators.model import score_with_heads
+from cardlens.plans.predictions import ensemble
 from cardlens.plans.vectors import HEADS_SQL, chosen_heads
 from cardlens.session import cut_lineage, scratch_path
 from cardlens.sources import vectors as vec
@@ -67,6 +70,12 @@ LEFT JOIN zs ON zs.id = items.id AND zs.fold = f.fold
 """
 
 
+def singly_labelled(rows: DataFrame) -> DataFrame:
+    """(id, label) of the items whose rows carry just one of the labels 0 and 1; other values are ignored."""
+    items = rows.where(is_valid_label("label")).groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("_other"))
+    return items.where("label = _other").drop("_other")
+
+
 def find_label_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labels that a run's held-out predictions firmly contradict, one row per run and item: ``label`` and ``p``.
 
@@ -76,8 +85,7 @@ def find_label_errors(spark: SparkSession, tables_dir: str, out_dir: str | None
     (default: a fresh folder under the checkpoint folder), for the next training run.
     """
     rows = read_table(spark, tables_dir, "listings").where("split = 'train'")
-    items = rows.where(is_valid_label("label")).groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("_other"))
-    items = items.where("label = _other").drop("_other")
+    items = singly_labelled(rows)
     logits = read_table(spark, tables_dir, "oof_logits").where(is_finite("logit"))
     logits = logits.groupBy("run_id", "id").agg(F.min("logit").alias("logit"), F.max("logit").alias("_other")).where("logit = _other")
     judged = cut_lineage(items.join(logits, "id").select("run_id", "id", "label", sigmoid("logit").alias("p")))
@@ -101,3 +109,22 @@ t AS (SELECT run_id, AVG(p) FILTER (WHERE label = 1) AS t1, AVG(1 - p) FILTER (W
 SELECT run_id, id, label, p FROM p JOIN t USING (run_id) WHERE t1 IS NOT NULL AND t0 IS NOT NULL AND (
   label = 0 AND round(p, 9) > 0.5 AND round(p, 9) >= round(t1, 9) OR label = 1 AND round(p, 9) < 0.5 AND round(1 - p, 9) >= round(t0, 9))
 """
+
+
+def calibrate_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per test item: the fold ensemble's ``y_pred``, and ``calibrated``, the share of fitting images at such a score.
+
+    The curve is the non-decreasing function of an item's mean held-out probability that is nearest to the labels,
+    linear between the scores seen and constant beyond them. Items with both labels teach nothing; items without a
+    usable fold have nulls. Saves the curve as ``curve``, an ``IsotonicRegressionModel``, under ``out_dir`` (default: a
+    fresh folder under the checkpoint folder).
+    """
+    held_out = read_table(spark, tables_dir, "oof_logits").where(is_finite("logit")).distinct()
+    scores = held_out.groupBy("id").agg(F.round(F.avg(sigmoid("logit")), 9).alias("y_pred"))
+    items = singly_labelled(read_table(spark, tables_dir, "listings").where("split = 'train'")).join(scores, "id")
+    seen = items.groupBy("y_pred").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("items"))
+    curve = IsotonicRegression(featuresCol="y_pred", weightCol="items", predictionCol="calibrated").fit(seen)
+    curve.save(f"{(out_dir or scratch_path(spark, 'calibration')).rstrip('/')}/curve")
+    tested = cut_lineage(ensemble(read_table(spark, tables_dir, "test_logits")).select("id", "y_pred"))
+    unscored = tested.where("y_pred is null").withColumn("calibrated", F.lit(None).cast("double"))
+    return curve.transform(tested.where("y_pred is not null")).unionByName(unscored)
