@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All of them stay JVM-side and inside whole-stage code generation."""
 
-from cardlens.functions.numeric import is_finite, relu, sigmoid, softplus
+from cardlens.functions.numeric import is_finite, sigmoid, softplus
 from cardlens.functions.text import MISSING_TEXT_VALUES, compose_text, missing_to_null
 from cardlens.functions.labels import auc_class, is_positive, is_valid_label
 
@@ -12,7 +12,6 @@ __all__ = [
     "is_positive",
     "is_valid_label",
     "missing_to_null",
-    "relu",
     "sigmoid",
     "softplus",
 ]

@@ -23,10 +23,6 @@ def sigmoid(x) -> Column:
     return F.when(x >= 0, 1.0 / (1.0 + e)).otherwise(e / (1.0 + e))
 
 
-def relu(x) -> Column:
-    return F.greatest(_col(x), F.lit(0.0))
-
-
 def is_finite(x) -> Column:
     """True for a number that is neither NaN nor infinite; null stays null."""
     x = _col(x)

@@ -173,3 +173,31 @@ def test_example_tensors_match_numpy(spark, odd_dir):
         got = np.frombuffer(img[i]["tensor"], dtype="<f4")
         assert got.shape == (3 * size * size,) and np.allclose(got, want, atol=1e-5)
         assert len(both[i]["input_ids"]) == 256 and len(both[i]["tensor"]) == 4 * 3 * size * size
+
+
+@pytest.mark.parametrize("order", [0, 5, 14, 23])
+def test_colour_jitter_equals_a_walk_over_pixels(order):
+    import colorsys
+    import itertools
+
+    draws = {"flip": True, "jitter": True, "brightness": 1.1, "contrast": 0.9, "saturation": 1.15, "hue": 0.02, "order": order}
+    image = np.random.default_rng(order).integers(20, 200, (3, 4, 5)).astype(np.float32)
+    pixels = [tuple(map(float, pixel)) for pixel in image[:, :, ::-1].reshape(3, -1).T]
+
+    def grey(pixel):
+        return 0.299 * pixel[0] + 0.587 * pixel[1] + 0.114 * pixel[2]
+
+    def turned(pixel):
+        hue, saturation, value = colorsys.rgb_to_hsv(*(c / 255 for c in pixel))
+        return tuple(255 * c for c in colorsys.hsv_to_rgb((hue + draws["hue"]) % 1, saturation, value))
+
+    for step in list(itertools.permutations(range(4)))[order]:
+        mean = sum(map(grey, pixels)) / len(pixels)
+        change = [
+            lambda p: tuple(c * draws["brightness"] for c in p),
+            lambda p: tuple((c - mean) * draws["contrast"] + mean for c in p),
+            lambda p: tuple((c - grey(p)) * draws["saturation"] + grey(p) for c in p),
+            turned,
+        ][step]
+        pixels = [tuple(min(max(c, 0), 255) for c in change(pixel)) for pixel in pixels]
+    assert np.allclose(im.augment(image, draws).reshape(3, -1).T, pixels, atol=0.01)
