@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 from xxhash import xxh64_intdigest
@@ -23,68 +23,67 @@ _SENTENCE_BREAK = r"(?<=[.!?])(?=[ \t])"
 _BYTES_BREAK = re.compile(_SENTENCE_BREAK.encode())
 _DIGIT = re.compile(rb"[0-9]")
 _TEXT_KEY = ("_text_hash", "_text_bytes")
-_PLACE = ("line_no", "sentence_no")
+_RUN = ("run", "sentence", "words", "leading", "least")
 LONG_WORDS = 8
+RUN_WORDS = 4
 _SKETCH = 64
 
 
-def sentences_of(text: bytes, min_words: int, leading: int) -> Iterator[tuple[int, int, bool, int, bytes]]:
-    """(line, number in the line, whether it shares the line, leaf, words) of every sentence.
+def runs_of(text: bytes, min_words: int, leading: int, min_constant: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """(hash, number of the sentence, constant words, constant leading words, constant words needed) of every run.
 
-    Words with a digit are fields. A sentence that shares its line needs ``min_words`` words. The leaf is a hash of the
-    number of words and the first ``leading`` of them; it is odd for sentences of ``LONG_WORDS`` words or more.
+    Words with a digit are fields. The words after the first ``leading`` ones are cut into two or more even runs of at
+    most ``RUN_WORDS``. A run's hash covers its place, its words, and the leaf: the number of words and the leading
+    ones. A sentence whose leading words are enough for a template has the leaf as one more run, without words.
     """
-    for line_no, line in enumerate(text.split(b"\n")):
+    sentence = -1
+    for line in text.split(b"\n"):
         parts = _BYTES_BREAK.split(line)
-        shared = len(parts) > 1
-        for number, part in enumerate(parts):
+        for part in parts:
+            sentence += 1
             words = part.split()
-            if len(words) < (min_words if shared else 1):
+            if not words:
                 continue
             if _DIGIT.search(part):
                 words = [FIELD if _DIGIT.search(word) else word for word in words]
-            leaf = xxh64_intdigest(b"%d %b" % (len(words), b" ".join(words[:leading]))) - (1 << 63)
-            leaf = leaf | 1 if len(words) >= LONG_WORDS else leaf & ~1
-            yield line_no, number, shared, leaf, b" ".join(words)
-
-
-def _leaves(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
-    """The leaves that each text reaches, each once and in order."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = [sorted({found[3] for found in sentences_of(text, min_words, leading)}) for text in raw_texts(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(leaves, pa.list_(pa.int64()))], [*_TEXT_KEY, "leaves"])
-
-    return texts.mapInArrow(run, "_text_hash long, _text_bytes int, leaves array<long>")
-
-
-def _sentences(texts: DataFrame, min_words: int, leading: int) -> DataFrame:
-    """Every sentence of every text, with its place, leaf and words."""
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.string()]
-    names = [*_TEXT_KEY, *_PLACE, "shared", "leaf", "sentence"]
+            least = max(-int(-min_constant * len(words) // 1), min_words if len(parts) > 1 else 1)
+            if len(words) - words.count(FIELD) < least:
+                continue
+            first = words[:leading]
+            fixed = len(first) - first.count(FIELD)
+            leaf = b"%d %b" % (len(words), b" ".join(first))
+            if fixed >= least:
+                yield xxh64_intdigest(leaf) - (1 << 63), sentence, 0, fixed, least
+            rest = len(words) - len(first)
+            runs = min(rest, max(2, -(-rest // RUN_WORDS)))
+            for number in range(runs):
+                run = words[leading + rest * number // runs : leading + rest * (number + 1) // runs]
+                constant = len(run) - run.count(FIELD)
+                if constant:
+                    yield xxh64_intdigest(b"%b\n%d %b" % (leaf, number, b" ".join(run))) - (1 << 63), sentence, constant, fixed, least
+
+
+def _text_runs(texts: DataFrame, min_words: int, leading: int, min_constant: float) -> DataFrame:
+    """The runs of each different text, as one array for each of their values."""
+    kinds = [pa.int64(), *[pa.int32()] * (len(_RUN) - 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, sizes = (batch.column(i).to_pylist() for i in range(2))
-            rows = [
-                (key, size, *found)
-                for key, size, text in zip(hashes, sizes, raw_texts(batch.column(2)))
-                for found in sentences_of(text, min_words, leading)
-            ]
-            columns = list(zip(*rows)) or [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
+            found = [list(zip(*runs_of(text, min_words, leading, min_constant))) or [()] * len(_RUN) for text in raw_texts(batch.column(2))]
+            values = [pa.array([runs[i] for runs in found], pa.list_(kind)) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *values], [*_TEXT_KEY, *_RUN])
 
-    return texts.mapInArrow(run, "_text_hash long, _text_bytes int, line_no int, sentence_no int, shared boolean, leaf long, sentence string")
+    arrays = ", ".join(f"{name} array<{'long' if name == 'run' else 'int'}>" for name in _RUN)
+    return texts.mapInArrow(run, f"_text_hash long, _text_bytes int, {arrays}").dropDuplicates(list(_TEXT_KEY))
 
 
 @F.pandas_udf(IntegerType())
 def _unrelated(sketches: pd.Series) -> pd.Series:
-    """How many texts are left if near copies, which share at least half of their leaves, count once."""
+    """How many texts are left if near copies, which share at least half of their runs, count once."""
 
     def near(a: set[int], b: set[int]) -> bool:
         lowest = sorted(a | b)[:_SKETCH]
-        return 2 * sum(leaf in a and leaf in b for leaf in lowest) >= len(lowest)
+        return 2 * sum(run in a and run in b for run in lowest) >= len(lowest)
 
     def count(texts) -> int:
         kept: list[set[int]] = []
@@ -96,7 +95,7 @@ def _unrelated(sketches: pd.Series) -> pd.Series:
     return sketches.map(count).astype("int32")
 
 
-def _recurring(found: DataFrame, leaves: DataFrame, min_texts: int, long_texts: int) -> DataFrame:
+def _recurring(found: DataFrame, runs: DataFrame, min_texts: int, long_texts: int) -> DataFrame:
     """Templates that ``min_texts`` different texts have, and long ones that ``long_texts`` unrelated texts have.
 
     Only long templates of fewer than ``min_texts`` texts compare their texts, so the comparisons of each are bounded.
@@ -108,8 +107,9 @@ def _recurring(found: DataFrame, leaves: DataFrame, min_texts: int, long_texts:
     members = written(once.join(few, "template", "left_semi").select("template", *_TEXT_KEY), "long-template-texts")
     groups = members.groupBy("template").agg(F.sort_array(F.collect_list(F.struct(*_TEXT_KEY))).alias("group"))
     groups = written(groups, "long-template-groups")
-    sketches = leaves.join(members.select(*_TEXT_KEY).distinct(), list(_TEXT_KEY), "left_semi")
-    sketches = written(sketches.select(*_TEXT_KEY, F.slice("leaves", 1, _SKETCH).alias("sketch")).distinct(), "text-sketches")
+    sketches = runs.join(members.select(*_TEXT_KEY).distinct(), list(_TEXT_KEY), "left_semi")
+    lowest = F.slice(F.array_sort(F.array_distinct("run")), 1, _SKETCH)
+    sketches = written(sketches.select(*_TEXT_KEY, lowest.alias("sketch")), "text-sketches")
     texts = groups.select("group").distinct().select("group", F.explode("group").alias("text")).select("group", "text.*")
     texts = texts.join(sketches, list(_TEXT_KEY)).groupBy("group").agg(F.sort_array(F.collect_list("sketch")).alias("sketches"))
     unrelated = texts.where(_unrelated("sketches") >= long_texts).select("group")
@@ -120,47 +120,38 @@ def _recurring(found: DataFrame, leaves: DataFrame, min_texts: int, long_texts:
 def recurring_sentences(
     texts: DataFrame, min_texts: int = 10, leading: int = 3, min_constant: float = 0.5, min_words: int = 5, long_texts: int = 3,
 ) -> DataFrame:
-    """The sentences, by text, line and number, whose template occurs in at least ``min_texts`` different texts.
+    """The sentences, by text and number, whose template occurs in at least ``min_texts`` different texts.
 
     A template of at least ``LONG_WORDS`` constant words hardly recurs by chance, so ``long_texts`` texts are enough for
     it. Near copies count as one of these, as a document isn't to be emptied because others were made from it.
 
     ``texts`` has the columns of its key and ``text``; copies count once. Sentences fall through a tree of fixed depth:
-    first by their number of words, then by their first ``leading`` words. In a leaf, a word that stands at its position
-    fewer than ``min_texts`` times is a field, as is any word with a digit; the words that are left make the template.
-    With ``long_texts`` in its place, they make a second template.
+    first by their number of words, then by their first ``leading`` words. In a leaf, the other words are taken in short
+    runs. A run that fewer than ``min_texts`` texts have at its place holds a field, as does any word with a digit; the
+    runs that are left make the template. With ``long_texts`` in its place, they make a second template.
     Templates with less than ``min_constant`` of their words constant are no templates. A sentence that shares its line
     with others needs ``min_words`` constant words too, as short ones recur in prose by chance.
 
-    A leaf that fewer texts reach can't hold a recurring template and ends there, so ordinary prose is dropped after
-    one count. Equal sentences are counted before their words are. Nothing is gathered.
+    Runs travel as hashes, and only those that recur are brought back to their sentences. A run together with its leaf
+    stays rare in ordinary prose however large the corpus is. Nothing is gathered.
     """
-    leaves = written(_leaves(texts, min_words, leading), "text-leaves")
-    reached = leaves.select(*_TEXT_KEY, F.explode("leaves").alias("leaf")).distinct().groupBy("leaf").agg(F.count("*").alias("texts"))
-    needed = F.when(F.col("leaf").bitwiseAND(1) == 1, min(min_texts, long_texts)).otherwise(min_texts)
-    reached = written(reached.where(F.col("texts") >= needed).select("leaf"), "template-leaves")
-    lines = _sentences(texts, min_words, leading).join(reached, "leaf", "left_semi").distinct()
-    lines = written(lines.withColumn("sentence_hash", F.xxhash64("sentence")), "template-lines")
-    different = lines.groupBy("leaf", "sentence_hash", "sentence").agg(F.count("*").alias("times"))
-    words = different.select("leaf", "sentence_hash", "times", F.posexplode(F.split("sentence", " ")).alias("place", "word"))
-    words = written(words, "template-words")
-    constant = words.where(F.col("word") != FIELD.decode()).groupBy("leaf", "place", "word").agg(F.sum("times").alias("constant"))
-    kept = words.join(constant.where(F.col("constant") >= min(min_texts, long_texts)), ["leaf", "place", "word"], "left")
-
-    def template(times: int) -> Column:
-        word = F.when(F.col("constant") >= times, F.struct("place", "word"))
-        return F.struct(F.xxhash64("leaf", F.sort_array(F.collect_list(word))).alias("template"), F.count(word).alias("constant"))
-
-    both = F.array_distinct(F.array(template(min_texts), template(long_texts)))
-    templates = kept.groupBy("leaf", "sentence_hash").agg(both.alias("both"), F.count("*").alias("words"))
-    templates = templates.select("leaf", "sentence_hash", "words", F.inline("both"))
-    # read back from files, so that the join can split the rows of a very common sentence over tasks
-    templates = written(templates.where(F.col("constant") >= min_constant * F.col("words")).drop("words"), "sentence-templates")
-    found = lines.drop("sentence").join(templates, ["leaf", "sentence_hash"])
-    found = found.where(~F.col("shared") | (F.col("constant") >= min_words)).select(*_TEXT_KEY, *_PLACE, "template", "constant")
+    runs = written(_text_runs(texts, min_words, leading, min_constant), "text-runs")
+    counts = runs.select(F.explode(F.array_distinct("run")).alias("run")).groupBy("run").agg(F.count("*").alias("texts"))
+    counts = written(counts.where(F.col("texts") >= min(min_texts, long_texts)), "recurring-runs")
+    each = runs.select(*_TEXT_KEY, F.inline(F.arrays_zip(*_RUN))).join(counts, "run")
+
+    def template(times: int) -> list:
+        constant = F.col("texts") >= times
+        return [F.bit_xor(F.when(constant, F.col("run"))), F.max(F.when(constant, F.col("leading"))) + F.sum(F.when(constant, F.col("words")))]
+
+    names = ["common", "common_words", "rare", "rare_words"]
+    columns = [column.alias(name) for column, name in zip(template(min_texts) + template(long_texts), names)]
+    found = each.groupBy(*_TEXT_KEY, "sentence").agg(F.max("least").alias("least"), *columns)
+    both = F.array_distinct(F.array(*[F.struct(F.col(t).alias("template"), F.col(n).alias("constant")) for t, n in zip(names[::2], names[1::2])]))
+    found = found.select(*_TEXT_KEY, "sentence", "least", F.inline(both)).where(F.col("constant") >= F.col("least")).drop("least")
     found = written(found, "templates")
-    recurring = written(_recurring(found, leaves, min_texts, long_texts), "recurring-templates")
-    return found.join(recurring, "template", "left_semi").select(*_TEXT_KEY, *_PLACE).distinct()
+    recurring = written(_recurring(found, runs, min_texts, long_texts), "recurring-templates")
+    return found.join(recurring, "template", "left_semi").select(*_TEXT_KEY, "sentence").distinct()
 
 
 @F.pandas_udf(StringType())
@@ -168,11 +159,11 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     """Texts without the dropped sentences; a line that loses all of them goes with its line break."""
 
     def clean(text: str, dropped) -> str:
-        gone = {(place["line_no"], place["sentence_no"]) for place in dropped}
-        lines = []
-        for line_no, line in enumerate(text.split("\n")):
+        gone, number, lines = set(dropped), 0, []
+        for line in text.split("\n"):
             sentences = re.split(_SENTENCE_BREAK, line)
-            left = [sentence for no, sentence in enumerate(sentences) if (line_no, no) not in gone]
+            left = [sentence for no, sentence in enumerate(sentences, number) if no not in gone]
+            number += len(sentences)
             if left:
                 lines.append("".join(left))
         return "\n".join(lines)
@@ -193,7 +184,7 @@ def without_recurring_lines(
     key = [F.xxhash64(text_col).alias(_TEXT_KEY[0]), F.octet_length(text_col).alias(_TEXT_KEY[1])]
     texts = docs.where(F.col(text_col).isNotNull()).select(*key, F.col(text_col).alias("text"))
     dropped = recurring_sentences(texts, min_texts, leading, min_constant, min_words, long_texts)
-    dropped = dropped.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct(*_PLACE)).alias("_dropped"))
+    dropped = dropped.groupBy(*_TEXT_KEY).agg(F.collect_list("sentence").alias("_dropped"))
     dropped = written(dropped, "dropped-lines")
     # the dropped lines grow with the corpus, so texts meet them in a merge join at every size
     marked = docs.withColumns(dict(zip(_TEXT_KEY, key))).join(dropped.hint("merge"), list(_TEXT_KEY), "left")
