@@ -8,7 +8,7 @@ from cardlens.llm import byte_gru
 from cardlens.llm.decontamination import contaminated_passages, without_benchmark_passages
 from cardlens.llm.jobs import word_count
 from cardlens.llm.language_id import in_known_language, learn_languages, with_language
-from cardlens.llm.license_scan import scan_licences
+from cardlens.llm.license_scan import NOTICES, scan_licences
 from cardlens.llm.line_cleaning import clean_lines, line_fault
 from cardlens.llm.log_templates import without_recurring_lines
 from cardlens.llm.mixing import mixture, repeated, water_fill
@@ -174,6 +174,16 @@ def test_long_sentences_recur_from_three_unrelated_texts(spark):
     assert all(got[i]["clean_text"] == text.replace(long, "") and got[i]["n_dropped_lines"] == (i < 3) for i, text, _ in rows)
 
 
+def test_notices_are_found_from_their_required_phrase_on(spark):
+    cut = [notice.text[notice.text.index(notice.required[0]) :] for notice in NOTICES]
+    texts = [f"The terms of this work: {text}. You may copy the software." for text in cut]
+    # the same words in reverse order quote nothing
+    texts += [" ".join(reversed(text.split())) for text in cut] + ["It comes in source and binary forms, in compliance with the license."]
+    got = scan_licences(spark.createDataFrame([(i, text, "s") for i, text in enumerate(texts)], DOCS)).orderBy("doc_id").collect()
+    assert all(notice.label in row["labels"] for notice, row in zip(NOTICES, got))
+    assert all(row["labels"] == [] for row in got[len(NOTICES) :])
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:"
     texts = ["MIT License, mit-license", bsd, "source of binary forms in redistribution", "Under CC BY 4.0 and the Apache License", None, ""]
