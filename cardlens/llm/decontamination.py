@@ -15,7 +15,7 @@ from cardlens.llm.words import folded_words, raw_texts, shingle_hashes
 SHINGLE_WORDS = 5
 MAX_DISTANCE = 20
 ITEMS_AT_ONCE = 10_000
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE = 1 << 10
 _BYTE_DISTANCE = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)).astype(np.uint8)
 
 
@@ -47,7 +47,8 @@ class BenchmarkIndex:
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """(item, similarity, first shingle, shingles) of the best window for every item that the text holds.
 
-        Only windows that share a shingle with an item of their size are fingerprinted; any other has similarity zero.
+        Windows are fingerprinted in short stretches, and meet only items of their size that share a shingle with the
+        stretch; any other has similarity zero. So neither time nor memory grows with all windows times all items.
         A text shorter than an item is one window, unless their sizes alone keep them from being similar enough.
         """
         places = np.flatnonzero(self.maybe[hashes & np.uint64(len(self.maybe) - 1)])
@@ -56,12 +57,16 @@ class BenchmarkIndex:
         if not len(places):
             return
         best: dict[int, tuple[float, int]] = {}
-        shared = np.unique(np.concatenate([self.owner[a:b] for a, b in set(zip(low.tolist(), high.tolist()))]))
-        for size in np.unique(self.sizes[shared]):
+        for size in np.unique(self.sizes[self._owners(low, high)]):
             if len(hashes) / size < self.min_similarity:
                 break
-            items, width = np.flatnonzero(self.sizes == size), min(size, len(hashes))
+            width = min(size, len(hashes))
             for first, end in _stretches(places, width, len(hashes)):
+                inside = slice(*np.searchsorted(places, (first, end)))
+                items = self._owners(low[inside], high[inside])
+                items = items[self.sizes[items] == size]
+                if not len(items):
+                    continue
                 prints = _fingerprints(hashes[first:end], width)
                 close = np.zeros((len(prints), len(items)), bool)
                 for block, near in enumerate(self.near):
@@ -76,6 +81,10 @@ class BenchmarkIndex:
         for item, (similarity, place) in sorted(best.items()):
             yield self.ids[item], similarity, -place, min(int(self.sizes[item]), len(hashes))
 
+    def _owners(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The different items that have a shingle in one of the ranges of ``known``."""
+        return np.unique(np.concatenate([self.owner[a:b] for a, b in set(zip(low.tolist(), high.tolist()))]))
+
 
 def _shingles(text: bytes | None) -> np.ndarray:
     words = folded_words(text)
@@ -94,8 +103,9 @@ def _stretches(places: np.ndarray, size: int, end: int) -> Iterator[tuple[int, i
     """Ranges of shingles that together hold every window of ``size`` with one of ``places``, each once."""
     for run in np.split(places, np.flatnonzero(np.diff(places) >= 2 * size) + 1):
         last = min(end - size, run[-1])
-        for first in range(max(0, run[0] - size + 1), last + 1, _WINDOWS_AT_ONCE):
-            yield first, min(last + 1, first + _WINDOWS_AT_ONCE) + size - 1
+        step = max(_WINDOWS_AT_ONCE, size)
+        for first in range(max(0, run[0] - size + 1), last + 1, step):
+            yield first, min(last + 1, first + step) + size - 1
 
 
 def _similarity(a: Counter, b: Counter) -> float:
@@ -109,9 +119,10 @@ def contaminated_passages(
 ) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words): each benchmark item that a document holds, at its best window.
 
-    A window holds as many words as the item, or the whole text if that is shorter. It counts if the weighted similarity of their five-word shingles is at
-    least ``min_similarity``; of equally similar windows the first counts. ``benchmark`` has ``item_id`` and ``text``.
-    It is sent to the executors in parts of ``items_at_once`` items, each compared with all documents.
+    A window holds as many words as the item, or the whole text if that is shorter. It counts if the weighted similarity
+    of their five-word shingles is at least ``min_similarity``; of equally similar windows the first counts.
+    ``benchmark`` has ``item_id`` and ``text``. It is sent to the executors in parts of ``items_at_once`` items, each
+    compared with all documents.
 
     Null texts, and texts and items of under five words, match nothing. Rows that repeat an id each give their own
     matches. An empty table gives an empty one.

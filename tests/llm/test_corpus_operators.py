@@ -1,11 +1,13 @@
 """Corpus operators on small built tables, with nulls, ties, repeated rows, empty tables and clashing columns."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardlens.llm import byte_gru
-from cardlens.llm.decontamination import contaminated_passages, without_benchmark_passages
+from cardlens.llm.decontamination import BenchmarkIndex, contaminated_passages, without_benchmark_passages
 from cardlens.llm.jobs import word_count
 from cardlens.llm.language_id import in_known_language, learn_languages, with_language
 from cardlens.llm.license_scan import NOTICES, scan_licences
@@ -15,6 +17,7 @@ from cardlens.llm.mixing import mixture, repeated, water_fill
 from cardlens.llm.reply_trees import formatted_branches, parsed_turns, root_to_leaf_paths, trained_text
 from cardlens.llm.sharding import shard_of, shuffled_shards
 from cardlens.llm.url_filter import judge_urls, learn_sites, segment
+from cardlens.llm.words import shingle_hashes
 
 DOCS = "doc_id long, text string, source string"
 
@@ -174,6 +177,31 @@ def test_long_sentences_recur_from_three_unrelated_texts(spark):
     assert all(got[i]["clean_text"] == text.replace(long, "") and got[i]["n_dropped_lines"] == (i < 3) for i, text, _ in rows)
 
 
+def test_passages_agree_with_all_windows_against_all_items():
+    rng = np.random.default_rng(11)
+    items = [words(rng, 30 + i % 3).split() for i in range(60)]
+    text = words(rng, 1500).split()
+    for item in items[::2]:
+        place, copy = int(rng.integers(len(text))), list(item)
+        copy[int(rng.integers(len(copy)))] = "changed"
+        text[place:place] = copy
+
+    def shingles(part):
+        return Counter(zip(*(part[i:] for i in range(5))))
+
+    expected = {}
+    for number, item in enumerate(items):
+        own = shingles(item)
+        for start in range(len(text) - len(item) + 1):
+            window = shingles(text[start : start + len(item)])
+            similarity = (own & window).total() / (own | window).total()
+            if similarity >= 0.8 and similarity > expected.get(number, (0, 0))[0]:
+                expected[number] = similarity, start
+    index = BenchmarkIndex([(i, " ".join(item).encode()) for i, item in enumerate(items)])
+    hashes = shingle_hashes(" ".join(text).encode().split(), 5)
+    assert expected and {item: (similarity, start) for item, similarity, start, _ in index.matches(hashes)} == expected
+
+
 def test_notices_are_found_from_their_required_phrase_on(spark):
     cut = [notice.text[notice.text.index(notice.required[0]) :] for notice in NOTICES]
     texts = [f"The terms of this work: {text}. You may copy the software." for text in cut]
