@@ -73,3 +73,10 @@ def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "same words here and now"), (4, "same words here and now"), (4, "same words here and now")], "doc_id long, text string")
     assert sorted(map(tuple, similar_documents(docs).collect()), key=str) == [(4, 2, 4), (4, 2, 4), (None, 2, None)]
     assert similar_documents(docs.limit(0)).isEmpty()
+
+
+def test_texts_that_meet_no_other_stay_out_of_the_last_shuffle(spark):
+    texts = spark.range(0, 20_000, 1, 3).selectExpr("id", "repeat('made-up text ', 3) text")
+    wanted = spark.range(0, 20_000, 100)
+    kept = {row["id"] for row in jaccard_join.with_likely_ids(texts, wanted).collect()}
+    assert set(range(0, 20_000, 100)) <= kept and len(kept) < 300
