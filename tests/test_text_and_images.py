@@ -201,3 +201,11 @@ def test_colour_jitter_equals_a_walk_over_pixels(order):
         ][step]
         pixels = [tuple(min(max(c, 0), 255) for c in change(pixel)) for pixel in pixels]
     assert np.allclose(im.augment(image, draws).reshape(3, -1).T, pixels, atol=0.01)
+
+
+@pytest.mark.parametrize("flip", [False, True])
+def test_padding_takes_part_in_the_jitter_of_a_letterboxed_image(flip):
+    draws = {"flip": flip, "jitter": True, "brightness": 0.9, "contrast": 0.87, "saturation": 1.1, "hue": -0.02, "order": 9}
+    data = np.random.default_rng(3).integers(0, 256, 2 * 5 * 3).astype(np.uint8).tobytes()
+    whole = im.augment(im.letterbox(im.to_chw(data, 5, 2, 3), 9), draws)
+    assert np.allclose(im.model_tensor(data, 5, 2, 3, 9, draws), im.normalize(whole), atol=1e-4)
