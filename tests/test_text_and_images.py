@@ -203,6 +203,15 @@ def test_colour_jitter_equals_a_walk_over_pixels(order):
     assert np.allclose(im.augment(image, draws).reshape(3, -1).T, pixels, atol=0.01)
 
 
+def test_tasks_on_small_photos_are_bounded_by_rows(spark):
+    from cardlens.session import spread_for_cpu
+
+    rows = spark.range(0, 3000, 1, 6)
+    sizes = spread_for_cpu(rows, 100).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 30 and max(row["count"] for row in sizes) <= 120
+    assert spread_for_cpu(rows, 10_000) is rows
+
+
 @pytest.mark.parametrize("flip", [False, True])
 def test_padding_takes_part_in_the_jitter_of_a_letterboxed_image(flip):
     draws = {"flip": flip, "jitter": True, "brightness": 0.9, "contrast": 0.87, "saturation": 1.1, "hue": -0.02, "order": 9}
