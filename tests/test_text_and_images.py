@@ -218,3 +218,11 @@ def test_padding_takes_part_in_the_jitter_of_a_letterboxed_image(flip):
     data = np.random.default_rng(3).integers(0, 256, 2 * 5 * 3).astype(np.uint8).tobytes()
     whole = im.augment(im.letterbox(im.to_chw(data, 5, 2, 3), 9), draws)
     assert np.allclose(im.model_tensor(data, 5, 2, 3, 9, draws), im.normalize(whole), atol=1e-4)
+
+
+def test_texts_are_tokenised_in_slices_of_bounded_length():
+    texts = ["word " * n for n in (10, 60_000, 3, 20_000, 20_000, 20_000, 1)] + [""] * 3
+    slices = list(ot.text_slices(texts))
+    assert [i for start, end in slices for i in range(start, end)] == list(range(len(texts)))
+    assert all(end - start == 1 or sum(map(len, texts[start:end])) <= ot.ENCODE_CHARS for start, end in slices)
+    assert len(slices) == 4 and not list(ot.text_slices([]))
