@@ -1,8 +1,11 @@
 """The gated head: hand-checked fusion, scoring against NumPy, gradients against finite differences, the optimiser
 step, and a distributed fit that learns a planted signal."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +113,22 @@ def test_distributed_fit_learns_planted_signal(spark, workers):
     assert len(result.history) == 9 and all(loss is not None for _, _, loss, _ in result.history)
 
 
+def test_workers_read_arrow_batches_and_drop_moments_that_fade():
+    fp = tr.FitParams(hidden=4, min_batches=300, grad_accum=1)
+    given = tr.new_state(2, 2, fp, 0)
+    given["p"]["head.0.bias"][0] = -1e3  # a unit that no row reaches, so its gradient is always zero
+    given["m"] = {k: np.full_like(a, 1e-30) for k, a in given["m"].items()}
+    vectors = pa.array([[1.0, 0.5], [0.2, -1.0]] * 8, pa.list_(pa.float32()))
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(range(16)), pa.array(range(16)), pa.array([1.0, 0.0] * 8), vectors, vectors],
+        names=["piece", "card_identifier_id", "label", "img_emb", "txt_emb"],
+    )
+    states = SimpleNamespace(value={(0, 0): given})
+    (done,) = tr._epoch_fn(states, 0, [fp], 0)(iter([rows]))
+    state = tr._unpack(done["state"][0].as_py())
+    assert state["t"] == 300 and state["m"]["head.0.bias"][0] == 0 and np.any(state["m"]["head.3.bias"])
+
+
 def test_worker_states_merge_to_their_row_weighted_average():
     rng = np.random.default_rng(3)
     states = []
