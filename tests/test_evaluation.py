@@ -132,3 +132,22 @@ def test_gradients_agree_with_finite_differences(spark, odd_dir):
     for row in rows:
         assert abs(row["slope"] - row["numeric_slope"]) < 1e-8 and row["grad_norm"] >= abs(row["slope"])
     assert max(abs(row["slope"]) for row in rows) > 0.01
+
+
+def test_sums_over_whole_cards_equal_those_over_spread_cards(spark):
+    from cardlens.operators.training import PARAMS, init_params
+    from cardlens.plans import gradients
+    from cardlens.sources.heads import Head
+
+    # made-up vectors: cards of several sizes, some with one class only
+    rng = np.random.default_rng(6)
+    rows = [(i, int(i ** 0.5), float(rng.random() < 0.4), rng.normal(size=3).tolist(), rng.normal(size=2).tolist()) for i in range(400)]
+    items = spark.createDataFrame(rows, f"id long, {ev.CARD} long, label double, img_emb array<float>, txt_emb array<float>")
+    heads = [Head(fold, *(init_params(3, 2, 5, fold)[k] for k in PARAMS)) for fold in (0, 1)]
+    whole = gradients.whole_card_sums(items.repartition(3, ev.CARD).sortWithinPartitions(ev.CARD), heads, 0.1, 0.2).collect()
+    spread = {(r["fold"], r["param"]): r for r in gradients.large_card_sums(items, heads, 0.1, 0.2).collect()}
+    assert len(spread) == 2 * len(PARAMS)
+    for (fold, param), other in spread.items():
+        parts = [r for r in whole if (r["fold"], r["param"]) == (fold, param)]
+        assert np.allclose(np.sum([r["gradient"] for r in parts], axis=0), other["gradient"], atol=1e-9)
+        assert abs(sum(r["difference"] for r in parts) - other["difference"]) < 1e-11
