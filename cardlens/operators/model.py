@@ -22,6 +22,10 @@ from cardlens.session import one_blas_thread_per_task
 from cardlens.sources.heads import Head
 
 
+# Rows that are scored together, so that their hidden units fit a core's cache.
+BLOCK_ROWS = 512
+
+
 def _sigmoid_np(x: np.ndarray) -> np.ndarray:
     e = np.exp(-np.abs(x))
     return np.where(x >= 0, 1.0 / (1.0 + e), e / (1.0 + e))
@@ -29,10 +33,15 @@ def _sigmoid_np(x: np.ndarray) -> np.ndarray:
 
 def head_logits(v: np.ndarray, t: np.ndarray, head: dict[str, np.ndarray]) -> np.ndarray:
     """Logits of a batch: ``v`` is [B, d_img], ``t`` is [B, d_txt]; returns [B]."""
-    g = _sigmoid_np(t @ head["gate.weight"].T + head["gate.bias"])
-    x = np.concatenate([v * (1.0 + g), t], axis=1)
-    h = np.maximum(x @ head["head.0.weight"].T + head["head.0.bias"], 0.0)
-    return (h @ head["head.3.weight"].T)[:, 0] + head["head.3.bias"][0]
+    out = np.empty(len(v))
+    for rows in (slice(start, start + BLOCK_ROWS) for start in range(0, len(v), BLOCK_ROWS)):
+        g = _sigmoid_np(t[rows] @ head["gate.weight"].T + head["gate.bias"])
+        x = np.concatenate([v[rows] * (1.0 + g), t[rows]], axis=1)
+        h = x @ head["head.0.weight"].T
+        h += head["head.0.bias"]
+        np.maximum(h, 0.0, out=h)
+        out[rows] = (h @ head["head.3.weight"].T)[:, 0] + head["head.3.bias"][0]
+    return out
 
 
 def _stack(col: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The gated head: hand-checked fusion, scoring against NumPy, gradients against finite differences, the optimiser
 step, and a distributed fit that learns a planted signal."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -54,6 +55,16 @@ def test_score_with_heads_matches_numpy(spark):
         assert np.allclose([got[i][h.fold] for i in range(50)], want, atol=1e-9)
 
 
+def test_many_rows_are_scored_in_little_memory():
+    head, rng = _head(np.random.default_rng(4), 6, 6, 256), np.random.default_rng(5)
+    v, t = rng.normal(size=(20_000, 6)), rng.normal(size=(20_000, 6))
+    tracemalloc.start()
+    z = om.head_logits(v, t, head)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6 and np.allclose(z, tr.logits(head, v, t))
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     b, d_img, d_txt, hidden = 12, 5, 4, 7
