@@ -226,3 +226,17 @@ def test_texts_are_tokenised_in_slices_of_bounded_length():
     assert [i for start, end in slices for i in range(start, end)] == list(range(len(texts)))
     assert all(end - start == 1 or sum(map(len, texts[start:end])) <= ot.ENCODE_CHARS for start, end in slices)
     assert len(slices) == 4 and not list(ot.text_slices([]))
+
+
+def test_tensors_are_written_in_pages_of_few_rows(spark, tmp_path):
+    # made-up 1 x 2 grey photos; a 384-pixel tensor alone is longer than a page's limit of 1 MB
+    photos = spark.range(8).selectExpr("id", "1 AS height", "2 AS width", "1 AS n_channels", "X'10F0' AS data").coalesce(1)
+    im.with_tensors(photos, 384, as_bytes=True).write.parquet(str(tmp_path / "examples"))
+    (part,) = (tmp_path / "examples").glob("*.parquet")
+    jvm = spark.sparkContext._jvm
+    path, conf = jvm.org.apache.hadoop.fs.Path(str(part)), spark.sparkContext._jsc.hadoopConfiguration()
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+    columns = reader.getFooter().getBlocks().get(0).getColumns()
+    pages = {c.getPath().toDotString(): reader.readOffsetIndex(c).getPageCount() for c in columns}
+    reader.close()
+    assert pages["tensor"] == 8
