@@ -40,49 +40,49 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "do
 def _keyed(nodes: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, prints = (np.asarray(column) for column in batch.columns)
+            prints = np.asarray(batch.column(0))
             row, key = fuzzy_keys(prints.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, node[row], prints[row])], ["key", "node", "print"])
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(prints[row])], ["key", "print"])
 
-    return nodes.select("node", "fingerprint").mapInArrow(keys, "key long, node long, print long")
+    return nodes.select("fingerprint").mapInArrow(keys, "key long, print long")
 
 
-def _reached(node: np.ndarray, prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _reached(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links from each member of one bucket to the first member of its connected piece.
 
     A member leaves the bucket as soon as it is reached, so a dense group costs few comparisons and one link a member.
     """
-    while len(node) > 1:
-        first, waiting = node[0], [prints[0]]
-        node, prints = node[1:], prints[1:]
-        while waiting and len(node):
+    while len(prints) > 1:
+        first, prints = prints[0], prints[1:]
+        waiting = [first]
+        while waiting and len(prints):
             near = np.bitwise_count(prints ^ waiting.pop()) <= max_distance
             if near.any():
-                yield node[near], np.full(near.sum(), first)
+                yield prints[near], np.full(near.sum(), first)
                 waiting.extend(prints[near])
-                node, prints = node[~near], prints[~near]
+                prints = prints[~near]
 
 
 def _bucket_links(max_distance: int):
-    """Links within runs of equal (key, low, high), over batches sorted by them; a run may span batches."""
+    """Links between fingerprints within runs of equal (key, low, high), over batches sorted by them; a run may span batches."""
 
-    def links(bucket: np.ndarray, node: np.ndarray, prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def links(bucket: np.ndarray, prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]).any(axis=1)])
-        sizes = np.diff(np.r_[starts, len(node)])
+        sizes = np.diff(np.r_[starts, len(prints)])
         found = []
         for size in range(2, _PAIRWISE + 1):
             rows = starts[sizes == size]
             for a in range(size):
                 for b in range(a + 1, size):
                     near = rows[np.bitwise_count(prints[rows + a] ^ prints[rows + b]) <= max_distance]
-                    found.append((node[near + a], node[near + b]))
+                    found.append((prints[near + a], prints[near + b]))
         for start, size in zip(starts[sizes > _PAIRWISE], sizes[sizes > _PAIRWISE]):
-            found.extend(_reached(node[start : start + size], prints[start : start + size], max_distance))
+            found.extend(_reached(prints[start : start + size], max_distance))
         return found
 
     def table(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        u, v = (np.concatenate([np.empty(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
-        return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+        sides = (np.concatenate([np.empty(0, np.uint64), *side]) for side in (zip(*found) if found else ((), ())))
+        return pa.RecordBatch.from_arrays([pa.array(side.view(np.int64)) for side in sides], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -97,10 +97,10 @@ def _bucket_links(max_distance: int):
             last = np.flatnonzero((rows[:, :3] != rows[-1, :3]).any(axis=1))
             cut = last[-1] + 1 if len(last) else 0
             held = [rows[cut:]]
-            yield table(links(rows[:cut, :3], rows[:cut, 3], rows[:cut, 4].view(np.uint64)) if cut else [])
+            yield table(links(rows[:cut, :3], rows[:cut, 3].view(np.uint64)) if cut else [])
         if held:
             rows = np.concatenate(held)
-            yield table(links(rows[:, :3], rows[:, 3], rows[:, 4].copy().view(np.uint64)))
+            yield table(links(rows[:, :3], rows[:, 3].copy().view(np.uint64)))
 
     return run
 
@@ -122,9 +122,12 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     keyed = _keyed(nodes).join(large, "key", "left").fillna(1, ["blocks"])
     keyed = keyed.withColumn("block", block).withColumn("other", other)
-    keyed = keyed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "print")
+    keyed = keyed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "print")
+    # a fingerprint is shuffled once for each of its keys, so it goes without its node, which only the few links need
     keyed = keyed.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return keyed.mapInArrow(_bucket_links(max_distance), "u long, v long")
+    links = keyed.mapInArrow(_bucket_links(max_distance), "a long, b long").distinct()
+    u, v = (nodes.select(F.col("fingerprint").alias(side), F.col("node").alias(end)) for side, end in (("a", "u"), ("b", "v")))
+    return links.join(u, "a").join(v, "b").select("u", "v")
 
 
 def near_duplicate_groups(

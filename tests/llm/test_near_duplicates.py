@@ -55,6 +55,15 @@ def test_links_connect_what_brute_force_connects(spark, block_rows):
     assert groups_of(links, range(len(prints))) == groups_of(near, range(len(prints)))
 
 
+def test_links_name_nodes_whose_ids_are_not_shuffled_with_every_key(spark):
+    nodes = spark.createDataFrame([(70, -1), (5, -2), (6, 0), (9, 1 << 62), (8, 0x5555 << 20)], "node long, fingerprint long")
+    links = fingerprint_links(nodes, 4)
+    assert {frozenset(row) for row in links.collect()} == {frozenset((70, 5)), frozenset((6, 9))}
+    plan = links._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shuffled = next(i for i, line in enumerate(plan) if "RepartitionByExpression [key" in line) + 1
+    assert "print#" in plan[shuffled] and "node#" not in plan[shuffled]
+
+
 def test_components_of_chains_stars_and_noise(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (50, 3), (50, 3), (None, 4)]
     found = connected_components(spark.createDataFrame(links, "u long, v long")).collect()
