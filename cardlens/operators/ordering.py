regroup_and_evaluate: cards get exact positions, so folds follow their rule at any size

Symptom: on 3,043,470 listings, a fifth of them in one card, four of five folds held up to 187 items more or fewer than the rule gives.
Evidence: positions within a group come from ranges cut at approximate quantiles. These were computed twice, and with many tasks the two results could differ, so some cards got a wrong position.
Fix: the quantiles, a small table, are computed once and kept in the checkpoint folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 496 -> 520 s, shuffle 0.55 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1036 -> 1045 s, shuffle 3.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.29 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 470 -> 552 s, shuffle 0.50 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.05 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -29,7 +29,8 @@ def _bucketed(df: DataFrame, group_cols: Sequence[str], order_col: str, n_bucket
     probs = F.array(*[F.lit(i / n_buckets) for i in range(1, n_buckets)])
     q = F.percentile_approx(order_col, probs, 10 * n_buckets).alias("_bounds")
     if group_cols:
-        joined = df.join(df.groupBy(*group_cols).agg(q), list(group_cols), "inner")
+        # approximate quantiles depend on the order rows arrive in, so all who read the buckets must share one result
+        joined = df.join(cut_lineage(df.groupBy(*group_cols).agg(q)), list(group_cols), "inner")
     else:
         # one group: the n_buckets - 1 boundaries are a bounded literal, no join needed
         values = df.agg(q).first()[0] or []

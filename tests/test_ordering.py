@@ -57,3 +57,14 @@ def test_batches_per_epoch(spark):
     b0 = {r["id"]: r["batch_id"] for r in out if r["epoch"] == 0}
     b1 = {r["id"]: r["batch_id"] for r in out if r["epoch"] == 1}
     assert b0 != b1
+
+
+def test_positions_within_groups_use_one_set_of_quantiles(spark):
+    # approximate quantiles computed twice can differ, and positions from two sets of ranges collide or leave gaps
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"))
+    placed = od.dense_positions(df, ["g"], F.col("v"))
+    assert "percentile_approx" not in placed._jdf.queryExecution().optimizedPlan().toString()
+    for g in range(3):
+        rows = sorted((r["row_pos"], r["v"]) for r in placed.where(F.col("g") == g).collect())
+        assert [p for p, _ in rows] == list(range(len(rows)))
+        assert [v for _, v in rows] == sorted(v for _, v in rows)
